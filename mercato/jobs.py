@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import catalog, reports
+from mercato.plans import catalog, explore, reports
 
 
 def _star(spark: SparkSession, folder: str):
@@ -138,3 +138,123 @@ def payment_behavior(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.regional_distribution(_star(spark, folder))
+
+
+# Exploratory queries ------------------------------------------------------------
+
+def warehouse_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.warehouse_row_counts(_star(spark, folder))
+
+def business_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.business_summary(_star(spark, folder))
+
+def star_orphan_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.star_orphan_counts(_star(spark, folder))
+
+def order_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.order_status_distribution(_star(spark, folder))
+
+def delivery_days_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.delivery_days_summary(_star(spark, folder))
+
+def money_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.money_summary(_star(spark, folder))
+
+def orders_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.orders_per_customer(_star(spark, folder))
+
+def customer_type_split(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.customer_type_split(_star(spark, folder))
+
+def order_frequency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.order_frequency_histogram(_star(spark, folder))
+
+def top_customers_by_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.top_customers_by_orders(_star(spark, folder))
+
+def orders_per_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.orders_per_customer_summary(_star(spark, folder))
+
+def orders_per_repeat_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.orders_per_repeat_customer(_star(spark, folder))
+
+def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.revenue_summary(_star(spark, folder))
+
+def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.revenue_by_customer(_star(spark, folder))
+
+def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.monthly_revenue_trend(_star(spark, folder))
+
+def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.product_revenue(_star(spark, folder))
+
+def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.category_revenue(_star(spark, folder))
+
+def category_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.category_attributes(_star(spark, folder))
+
+def category_price_range(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.category_price_range(_star(spark, folder))
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.payment_method_mix(_star(spark, folder))
+
+def installment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.installment_profile(_star(spark, folder))
+
+def order_value_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.order_value_by_payment_type(_star(spark, folder))
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.payment_reconciliation(_star(spark, folder))
+
+def monthly_payment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.monthly_payment_trend(_star(spark, folder))
+
+def delivery_status_split(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.delivery_status_split(_star(spark, folder))
+
+def order_value_by_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.order_value_by_delivery_days(_star(spark, folder))
+
+def seller_delivery_speed(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.seller_delivery_speed(_star(spark, folder))
+
+def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.seller_late_rate(_star(spark, folder))
+
+def freight_by_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.freight_by_delivery_days(_star(spark, folder))
+
+def review_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.review_score_distribution(_star(spark, folder))
+
+def monthly_review_score(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.monthly_review_score(_star(spark, folder))
+
+def review_by_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.review_by_delivery_days(_star(spark, folder))
+
+def review_by_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.review_by_delivery_status(_star(spark, folder))
+
+def review_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.review_by_customer_type(_star(spark, folder))
+
+def review_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.review_coverage(_star(spark, folder))
+
+def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.revenue_by_state(_star(spark, folder))
+
+def payment_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.payment_mix_by_state(_star(spark, folder))
+
+def overall_review_score(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.overall_review_score(_star(spark, folder))
+
+def review_score_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.review_score_by_category(_star(spark, folder))
