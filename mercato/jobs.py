@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import catalog, explore, reports
+from mercato.plans import catalog, explore, measures, reports
 
 
 def _star(spark: SparkSession, folder: str):
@@ -258,3 +258,24 @@ def overall_review_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_score_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return explore.review_score_by_category(_star(spark, folder))
+
+
+# Dashboard measures --------------------------------------------------------------
+
+def sales_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.sales_measures_by_month(_star(spark, folder))
+
+def revenue_growth_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.revenue_growth_by_month(_star(spark, folder))
+
+def category_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.category_measures(_star(spark, folder))
+
+def customer_measures_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.customer_measures_by_state(_star(spark, folder))
+
+def order_frequency_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.order_frequency_groups(_star(spark, folder))
+
+def delivery_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.delivery_measures_by_month(_star(spark, folder))

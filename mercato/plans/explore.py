@@ -429,8 +429,8 @@ def payment_mix_by_state(star: Star) -> DataFrame:
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("payment_value").cast(MONEY_SUM).alias("total_payment_value"),
     )
-    paying = p.groupBy("customer_state").agg(F.count_distinct("order_id").alias("_state_orders"))
-    joined = per.join(paying, per["customer_state"].eqNullSafe(paying["customer_state"])).drop(paying["customer_state"])
+    paying = p.groupBy(F.col("customer_state").alias("_k")).agg(F.count_distinct("order_id").alias("_state_orders"))
+    joined = per.join(paying, F.col("customer_state").eqNullSafe(F.col("_k"))).drop("_k")
     return joined.select(
         "customer_state",
         "payment_type",
