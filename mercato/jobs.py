@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import catalog, explore, measures, reports
+from mercato.plans import catalog, explore, measures, quality, reports
 
 
 def _star(spark: SparkSession, folder: str):
@@ -279,3 +279,43 @@ def order_frequency_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return measures.delivery_measures_by_month(_star(spark, folder))
+
+
+# Data quality --------------------------------------------------------------------
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_null_profile(catalog.raw_for(spark, folder))
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_key_report(catalog.raw_for(spark, folder))
+
+def event_time_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.event_time_violations(catalog.raw_for(spark, folder))
+
+def sequence_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sequence_violations(catalog.raw_for(spark, folder))
+
+def payment_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.payment_rule_violations(catalog.raw_for(spark, folder))
+
+def geolocation_coordinate_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.geolocation_coordinate_checks(catalog.raw_for(spark, folder))
+
+def dependency_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dependency_conflicts(catalog.raw_for(spark, folder))
+
+def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_key_report(catalog.raw_for(spark, folder))
+
+def value_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.value_bound_violations(catalog.raw_for(spark, folder))
+
+
+def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze and silver check, per layer, table, column and check."""
+    return quality.quality_suite(catalog.raw_for(spark, folder), _silver(spark, folder))
+
+
+def gold_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated surrogate keys and broken fact-to-dimension links in the star."""
+    return quality.gold_integrity_checks(_star(spark, folder))

@@ -52,52 +52,52 @@ def number_rows(
     frozen = (
         df.repartitionByRange(n, *_order(sort_cols))
         .sortWithinPartitions(*_order(sort_cols))
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("__nr_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    frozen = frozen.withColumn("_pid", F.shiftrightunsigned("_mid", _POS_BITS).cast("int")).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    frozen = frozen.withColumn("__nr_pid", F.shiftrightunsigned("__nr_mid", _POS_BITS).cast("int")).withColumn(
+        "__nr_pos", F.col("__nr_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )
     gkey = F.struct(*[F.col(c) for c in group_by]) if group_by else F.lit(0)
-    frozen = frozen.withColumn("_g", gkey)
+    frozen = frozen.withColumn("__nr_g", gkey)
 
     # One row per non-empty partition: its first and last group and their sizes.
-    edges = frozen.groupBy("_pid").agg(
-        F.min_by("_g", "_pos").alias("_first"),
-        F.max_by("_g", "_pos").alias("_last"),
-        F.count(F.lit(1)).alias("_rows"),
+    edges = frozen.groupBy("__nr_pid").agg(
+        F.min_by("__nr_g", "__nr_pos").alias("__nr_first"),
+        F.max_by("__nr_g", "__nr_pos").alias("__nr_last"),
+        F.count(F.lit(1)).alias("__nr_rows"),
     )
     last_sizes = (
-        frozen.join(F.broadcast(edges.select("_pid", "_last")), "_pid")
-        .where(F.col("_g").eqNullSafe(F.col("_last")))
-        .groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("_last_rows"))
+        frozen.join(F.broadcast(edges.select("__nr_pid", "__nr_last")), "__nr_pid")
+        .where(F.col("__nr_g").eqNullSafe(F.col("__nr_last")))
+        .groupBy("__nr_pid")
+        .agg(F.count(F.lit(1)).alias("__nr_last_rows"))
     )
     # Bounded by the number of partitions, not by the data.
-    meta = sorted(edges.join(last_sizes, "_pid").collect(), key=lambda r: r["_pid"])
+    meta = sorted(edges.join(last_sizes, "__nr_pid").collect(), key=lambda r: r["__nr_pid"])
     carries = []
     run_group, run_rows = None, 0
     for row in meta:
-        first, last = row["_first"], row["_last"]
+        first, last = row["__nr_first"], row["__nr_last"]
         carry = run_rows if (run_group is not None and first == run_group) else 0
-        carries.append((row["_pid"], carry))
+        carries.append((row["__nr_pid"], carry))
         if first == last and carry:
-            run_rows = carry + row["_last_rows"]
+            run_rows = carry + row["__nr_last_rows"]
         else:
-            run_rows = row["_last_rows"]
+            run_rows = row["__nr_last_rows"]
         run_group = last
-    carry_df = spark.createDataFrame(carries or [(0, 0)], "_pid int, _carry long")
-    carry_df = carry_df.join(edges.select("_pid", "_first"), "_pid")
+    carry_df = spark.createDataFrame(carries or [(0, 0)], "__nr_pid int, __nr_carry long")
+    carry_df = carry_df.join(edges.select("__nr_pid", "__nr_first"), "__nr_pid")
 
     if group_by:
-        local = F.row_number().over(Window.partitionBy("_pid", *group_by).orderBy("_pos"))
+        local = F.row_number().over(Window.partitionBy("__nr_pid", *group_by).orderBy("__nr_pos"))
     else:
-        local = F.col("_pos") + F.lit(1)
+        local = F.col("__nr_pos") + F.lit(1)
     numbered = (
-        frozen.join(F.broadcast(carry_df), "_pid", "left")
+        frozen.join(F.broadcast(carry_df), "__nr_pid", "left")
         .withColumn(
             out,
-            (local + F.when(F.col("_g").eqNullSafe(F.col("_first")), F.col("_carry")).otherwise(F.lit(0))).cast("long"),
+            (local + F.when(F.col("__nr_g").eqNullSafe(F.col("__nr_first")), F.col("__nr_carry")).otherwise(F.lit(0))).cast("long"),
         )
     )
-    return numbered.drop("_mid", "_pid", "_pos", "_g", "_first", "_carry")
+    return numbered.drop("__nr_mid", "__nr_pid", "__nr_pos", "__nr_g", "__nr_first", "__nr_carry")
