@@ -8,9 +8,14 @@ collected.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import catalog, explore, measures, quality, reports
+from mercato.plans import catalog, explore, measures, quality, reports, warehouse
+from mercato.session import warehouse_root
+from mercato.sources.raw import load_raw
 
 
 def _star(spark: SparkSession, folder: str):
@@ -319,3 +324,52 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
 def gold_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated surrogate keys and broken fact-to-dimension links in the star."""
     return quality.gold_integrity_checks(_star(spark, folder))
+
+
+# Stored warehouse ----------------------------------------------------------------
+
+def warehouse_folder(spark: SparkSession, folder: str) -> str:
+    """Where the stored layers built from ``folder`` live: under the session's warehouse folder."""
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", folder.rstrip("/").split("/")[-1]) or "raw"
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:8]
+    return f"{warehouse_root(spark)}/{name}-{digest}"
+
+
+def _staged(spark: SparkSession, folder: str, upto: str):
+    run = warehouse.new_run(warehouse_folder(spark, folder))
+    out = {"bronze": warehouse.bronze_ingest(load_raw(spark, folder), run)}
+    if upto == "bronze":
+        return run, out
+    out["silver"] = warehouse.silver_load(warehouse.read_bronze(spark, run), run)
+    if upto == "silver":
+        return run, out
+    out["gold"] = warehouse.gold_star_build(warehouse.read_silver(spark, run), run)
+    if upto == "gold":
+        return run, out
+    out["stored"] = warehouse.materialize_gold_facts(spark, run)
+    return run, out
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw extracts as bronze tables; rows per table."""
+    return _staged(spark, folder, "bronze")[1]["bronze"]
+
+
+def silver_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then rebuild the ten silver tables; one audit row per load."""
+    return _staged(spark, folder, "silver")[1]["silver"]
+
+
+def gold_star_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, load silver, then store and publish the star; rows per table."""
+    return _staged(spark, folder, "gold")[1]["gold"]
+
+
+def materialize_gold_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Full build up to the laid-out fact snapshots; rows per snapshot."""
+    return _staged(spark, folder, "stored")[1]["stored"]
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch, published atomically; rows per stored table and layer."""
+    return warehouse.warehouse_refresh(load_raw(spark, folder), warehouse_folder(spark, folder))
