@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import catalog, explore, measures, quality, reports, warehouse
+from mercato.plans import analytics, catalog, explore, measures, quality, reports, risk_model, warehouse
 from mercato.session import warehouse_root
 from mercato.sources.raw import load_raw
 
@@ -373,3 +373,22 @@ def materialize_gold_facts(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The whole batch, published atomically; rows per stored table and layer."""
     return warehouse.warehouse_refresh(load_raw(spark, folder), warehouse_folder(spark, folder))
+
+
+# Analytics -----------------------------------------------------------------------
+
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_monthly_active_customers(_star(spark, folder))
+
+
+def delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.delivery_days_quantiles(_star(spark, folder))
+
+
+def delivery_review_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.delivery_review_correlation(_star(spark, folder))
+
+
+def low_review_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Open orders with their probability of a 1- or 2-star review."""
+    return risk_model.low_review_risk(_star(spark, folder), _silver(spark, folder))
