@@ -14,7 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import analytics, catalog, explore, measures, quality, reports, risk_model, warehouse
-from mercato.session import warehouse_root
+from mercato.session import shared_folder, warehouse_root
+from mercato.streaming import orders as order_streams, reviews as review_streams
 from mercato.sources.raw import load_raw
 
 
@@ -392,3 +393,33 @@ def delivery_review_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def low_review_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Open orders with their probability of a 1- or 2-star review."""
     return risk_model.low_review_risk(_star(spark, folder), _silver(spark, folder))
+
+
+# Streams -------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, folder: str, name: str) -> str:
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:8]
+    return shared_folder(spark, f"streams/{name}-{digest}")
+
+
+def order_stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly delivered sales kept current from order and line streams."""
+    root = _stream_root(spark, folder, "order_stream_monthly_sales")
+    paths = order_streams.OrderStreamPaths(
+        orders_source=folder,
+        items_source=folder,
+        landing=f"{root}/landing",
+        checkpoints=f"{root}/progress",
+        orders_glob="order_headers.parquet",
+        items_glob="order_items.parquet",
+    )
+    return order_streams.order_stream_monthly_sales(spark, paths)
+
+
+def review_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned review table maintained from a review stream."""
+    root = _stream_root(spark, folder, "review_stream_latest")
+    paths = review_streams.ReviewStreamPaths(
+        source=folder, store=f"{root}/store", checkpoint=f"{root}/progress", glob="order_reviews.parquet"
+    )
+    return review_streams.review_stream_latest(spark, paths)
