@@ -1,24 +1,40 @@
 """Build the silver run and the star once per session and folder, then reuse it.
 
 Reports, exploratory queries and measures all read the same star.  The first
-request for a folder builds it and checkpoints each table to the shared
-checkpoint folder (a reliable write that also cuts the lineage); later requests
-read those files, the way reports would read materialized gold tables.  Call
-:func:`forget` after the raw folder changes.
+request for a folder plans it; each table is persisted (memory, spilling to disk)
+the first time a query computes it, and later queries reuse those blocks.  The
+surrogate keys inside come from checkpointed data, so if an executor holding
+cached blocks is lost, Spark recomputes them from lineage with identical results.
+For production reads of a stored, published star see :mod:`mercato.plans.warehouse`.
+Call :func:`forget` after the raw folder changes.
 """
 
 from __future__ import annotations
 
 import threading
+from dataclasses import replace
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.plans import silver as sv
 from mercato.plans.silver import Silver, build_silver
-from mercato.plans.star import Star, build_star
+from mercato.plans.star import Star, build_dimensions, build_star
 from mercato.session import ensure_checkpoint_dir
 from mercato.sources.raw import Raw, load_raw
 
 _LOCK = threading.Lock()
+_LAZY_SILVER = (
+    "geolocation",
+    "category_translation",
+    "products",
+    "sellers",
+    "customers",
+    "orders",
+    "dim_date",
+    "order_reviews",
+)
 _BUILT: dict[tuple[int, str], tuple[Raw, Silver, Star]] = {}
 
 
@@ -27,7 +43,7 @@ def _key(spark: SparkSession, folder: str) -> tuple[int, str]:
 
 
 def _freeze(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def build(spark: SparkSession, folder: str) -> tuple[Raw, Silver, Star]:
@@ -38,9 +54,19 @@ def build(spark: SparkSession, folder: str) -> tuple[Raw, Silver, Star]:
             return _BUILT[key]
         ensure_checkpoint_dir(spark)
         raw = load_raw(spark, folder)
-        silver = build_silver(raw)
-        frozen_silver = Silver(**{name: _freeze(df) for name, df in silver.items()})
-        star = build_star(frozen_silver)
+        # The six key assignments are independent Spark jobs; submitting them from
+        # threads lets the scheduler run them side by side instead of leaving most
+        # task slots idle while each small job finishes.
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            payments = pool.submit(sv.silver_order_payments, raw.order_payments)
+            items = pool.submit(sv.silver_order_items, raw.order_items)
+            lazy = build_silver(raw, renumber=False)
+            lazy = replace(lazy, **{name: _freeze(getattr(lazy, name)) for name in _LAZY_SILVER})
+            dims = build_dimensions(lazy, run=pool.submit)
+            frozen_silver = replace(
+                lazy, order_payments=_freeze(payments.result()), order_items=_freeze(items.result())
+            )
+        star = build_star(frozen_silver, dims)
         frozen_star = Star(**{name: _freeze(df) for name, df in star.items()})
         _BUILT[key] = (raw, frozen_silver, frozen_star)
         return _BUILT[key]
@@ -61,7 +87,10 @@ def raw_for(spark: SparkSession, folder: str) -> Raw:
 def forget(spark: SparkSession | None = None, folder: str | None = None) -> None:
     """Drop remembered builds (all, or one session and folder)."""
     with _LOCK:
-        if spark is None:
-            _BUILT.clear()
-        else:
-            _BUILT.pop(_key(spark, folder or ""), None)
+        keys = list(_BUILT) if spark is None else [_key(spark, folder or "")]
+        for key in keys:
+            built = _BUILT.pop(key, None)
+            if built is not None:
+                for part in built[1:]:
+                    for _, df in part.items():
+                        df.unpersist()

@@ -248,8 +248,17 @@ class Silver:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
 
-def build_silver(raw: Raw, calendar_start: dt.date | None = None, calendar_end: dt.date | None = None) -> Silver:
-    """All silver tables as lazy DataFrames (numbering steps checkpoint eagerly)."""
+def build_silver(
+    raw: Raw,
+    calendar_start: dt.date | None = None,
+    calendar_end: dt.date | None = None,
+    renumber: bool = True,
+) -> Silver:
+    """All silver tables as lazy DataFrames; renumbering payments and lines runs eagerly.
+
+    With ``renumber=False`` the payment and line tables are left unset (None), for
+    callers that renumber them separately.
+    """
     from mercato.plans.calendar import dim_date
     from mercato.functions.dates import CALENDAR_END, CALENDAR_START
 
@@ -262,7 +271,7 @@ def build_silver(raw: Raw, calendar_start: dt.date | None = None, calendar_end:
         customers=silver_customers(raw.customers),
         orders=silver_orders(raw.order_headers),
         dim_date=dim_date(spark, calendar_start or CALENDAR_START, calendar_end or CALENDAR_END),
-        order_payments=silver_order_payments(raw.order_payments),
+        order_payments=silver_order_payments(raw.order_payments) if renumber else None,
         order_reviews=silver_order_reviews(raw.order_reviews),
-        order_items=silver_order_items(raw.order_items),
+        order_items=silver_order_items(raw.order_items) if renumber else None,
     )

@@ -187,17 +187,34 @@ class Star:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
 
-def build_star(silver: Silver) -> Star:
+def build_dimensions(silver: Silver, run=None) -> dict[str, DataFrame]:
+    """The four keyed dimensions.  ``run(fn, *args)`` may schedule the key
+    assignments concurrently (they are independent Spark jobs); by default they
+    run one after another."""
+    tasks = {
+        "dim_customer": (dim_customer, silver.customers, silver.geolocation),
+        "dim_seller": (dim_seller, silver.sellers, silver.geolocation),
+        "dim_product": (dim_product, silver.products, silver.category_translation),
+        "dim_geography": (dim_geography, silver.geolocation),
+    }
+    if run is None:
+        return {name: fn(*args) for name, (fn, *args) in tasks.items()}
+    pending = {name: run(fn, *args) for name, (fn, *args) in tasks.items()}
+    return {name: future.result() for name, future in pending.items()}
+
+
+def build_star(silver: Silver, dims: dict[str, DataFrame] | None = None) -> Star:
     """The nine gold tables from one silver run (lazy except the key assignment)."""
-    cust = dim_customer(silver.customers, silver.geolocation)
-    sellers = dim_seller(silver.sellers, silver.geolocation)
-    products = dim_product(silver.products, silver.category_translation)
+    dims = dims or build_dimensions(silver)
+    cust = dims["dim_customer"]
+    sellers = dims["dim_seller"]
+    products = dims["dim_product"]
     return Star(
         dim_date=silver.dim_date,
         dim_customer=cust,
         dim_seller=sellers,
         dim_product=products,
-        dim_geography=dim_geography(silver.geolocation),
+        dim_geography=dims["dim_geography"],
         fact_orders=fact_orders(silver.orders, cust),
         fact_order_items=fact_order_items(silver.order_items, products, sellers),
         fact_payments=fact_payments(silver.order_payments, silver.orders, cust),
