@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import CALENDAR_END, CALENDAR_START
@@ -89,16 +89,14 @@ def new_run(root: str) -> Run:
 def write_counted(df: DataFrame, path: str, configure: Callable | None = None) -> int:
     """Write ``df`` as Parquet (replacing ``path``) and return the rows written.
 
-    The count is an observed metric collected during the write, so the data is
-    scanned once.
+    The rows are counted from the written files, which Spark answers from the
+    Parquet footers without reading the data again.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if configure is not None:
-        writer = configure(observed, writer)
+        writer = configure(df, writer)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return int(df.sparkSession.read.parquet(path).count())
 
 
 def _rows_df(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
