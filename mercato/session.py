@@ -20,9 +20,11 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app_name: str = "mercato", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "mercato", cores: int | str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session for development and tests, with the recommended settings."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

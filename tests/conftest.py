@@ -24,6 +24,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("mercato-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.ansi.enabled", "true")
@@ -38,5 +39,10 @@ def spark():
 
 
 @pytest.fixture()
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="mercato-case-")
+def scratch_dir(spark):
+    folder = tempfile.mkdtemp(prefix="mercato-case-")
+    yield folder
+    # Release the cached star built for this test's small extract.
+    from mercato.plans import catalog
+
+    catalog.forget(spark, folder)
