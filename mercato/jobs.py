@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import analytics, catalog, explore, measures, quality, reports, risk_model, warehouse
+from mercato.plans import analytics, catalog, explore, measures, profiles, quality, reports, risk_model, warehouse
 from mercato.session import shared_folder, warehouse_root
 from mercato.streaming import orders as order_streams, reviews as review_streams
 from mercato.sources.raw import load_raw
@@ -423,3 +423,27 @@ def review_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
         source=folder, store=f"{root}/store", checkpoint=f"{root}/progress", glob="order_reviews.parquet"
     )
     return review_streams.review_stream_latest(spark, paths)
+
+
+# Raw-table profiles --------------------------------------------------------------
+
+def text_pattern_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.text_pattern_violations(catalog.raw_for(spark, folder))
+
+def value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.value_frequencies(catalog.raw_for(spark, folder))
+
+def timestamp_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.timestamp_coverage(catalog.raw_for(spark, folder))
+
+def monthly_event_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.monthly_event_volume(catalog.raw_for(spark, folder))
+
+def price_spread_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.price_spread_by_product(catalog.raw_for(spark, folder))
+
+def text_length_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.text_length_profile(catalog.raw_for(spark, folder))
+
+def zip_diversity_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.zip_diversity_by_state(catalog.raw_for(spark, folder))
