@@ -1,5 +1,5 @@
 """Readers for the raw marketplace extracts and their declared schemas."""
 
-from mercato.sources.raw import RAW_TABLES, Raw, read_raw, read_raw_csv, load_raw
+from mercato.sources.raw import RAW_TABLES, Raw, load_raw, load_raw_csv, read_raw, read_raw_csv
 
-__all__ = ["RAW_TABLES", "Raw", "read_raw", "read_raw_csv", "load_raw"]
+__all__ = ["RAW_TABLES", "Raw", "load_raw", "load_raw_csv", "read_raw", "read_raw_csv"]

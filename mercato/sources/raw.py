@@ -53,7 +53,8 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, header: bool = True
     """Read a raw CSV extract with the declared schema; malformed values fail the read.
 
     Quoted fields may span lines (review messages do) and quotes are escaped by
-    doubling, as spreadsheet exports write them.  The translation file is read
+    doubling, as spreadsheet exports write them.  Surrounding spaces are kept, since
+    the cleaning rules (and the quality checks) depend on them.  The translation file is read
     without a header so that its header line stays a data row, as it does in bronze.
     """
     schema = RAW_SCHEMAS[table]
@@ -65,6 +66,8 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, header: bool = True
         .option("multiLine", "true")
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
@@ -91,3 +94,8 @@ class Raw:
 def load_raw(spark: SparkSession, folder: str) -> Raw:
     """All nine raw tables from a folder of ``<table>.parquet`` extracts."""
     return Raw(**{t: read_raw(spark, folder, t) for t in RAW_TABLES})
+
+
+def load_raw_csv(spark: SparkSession, folder: str, header: bool = True) -> Raw:
+    """All nine raw tables from ``{folder}/<table>.csv`` exports, parsed with declared schemas."""
+    return Raw(**{t: read_raw_csv(spark, f"{folder.rstrip('/')}/{t}.csv", t, header) for t in RAW_TABLES})

@@ -109,3 +109,24 @@ def test_csv_values_that_do_not_fit_fail_the_read(spark, scratch_dir):
         f.write("order_id,payment_sequential,payment_type,payment_installments,payment_value\n")
         f.write('o1,1,"credit_card",1,10.00\n')
     assert read_raw_csv(spark, good, "order_payments").first().payment_value == pytest.approx(10.0)
+
+
+def test_csv_exports_round_trip_to_the_same_silver_tables(spark, data_dir, scratch_dir):
+    from mercato.plans.silver import silver_customers, silver_order_reviews
+    from mercato.sources.raw import RAW_TABLES, load_raw_csv
+
+    raw = load_raw(spark, os.path.join(data_dir, "sf0.001"))
+    for name, df in raw.items():
+        header = name != "category_translation"
+        (df.coalesce(1).write.option("header", str(header).lower()).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{scratch_dir}/csv/{name}"))
+        part = [f for f in os.listdir(f"{scratch_dir}/csv/{name}") if f.endswith(".csv")][0]
+        os.link(f"{scratch_dir}/csv/{name}/{part}", f"{scratch_dir}/{name}.csv")
+    back = load_raw_csv(spark, scratch_dir)
+    for name in RAW_TABLES:
+        a, b = getattr(raw, name), getattr(back, name)
+        assert a.count() == b.count(), name
+    for fn, table in ((silver_customers, "customers"), (silver_order_reviews, "order_reviews")):
+        x, y = fn(getattr(raw, table)), fn(getattr(back, table))
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, table
