@@ -23,6 +23,7 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,17 +87,30 @@ def new_run(root: str) -> Run:
     return Run(root, f"{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def write_counted(df: DataFrame, path: str, configure: Callable | None = None) -> int:
-    """Write ``df`` as Parquet (replacing ``path``) and return the rows written.
-
-    The rows are counted from the written files, which Spark answers from the
-    Parquet footers without reading the data again.
-    """
+def write_table(df: DataFrame, path: str, configure: Callable | None = None) -> None:
+    """Write ``df`` as Parquet, replacing ``path`` (a folder of this run)."""
     writer = df.write.mode("overwrite")
     if configure is not None:
         writer = configure(df, writer)
     writer.parquet(path)
-    return int(df.sparkSession.read.parquet(path).count())
+
+
+def count_written(spark: SparkSession, paths: list[str]) -> list[int]:
+    """Rows in each written table, counted in one job from the Parquet footers."""
+    if not paths:
+        return []
+    parts = [
+        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, p in enumerate(paths)
+    ]
+    counted = dict(tuple(r) for r in reduce(DataFrame.unionByName, parts).collect())
+    return [int(counted[i]) for i in range(len(paths))]
+
+
+def _write_all(spark: SparkSession, tables: list[tuple[str, DataFrame, str, Callable | None]]) -> list[tuple[str, int]]:
+    for _, df, path, configure in tables:
+        write_table(df, path, configure)
+    counts = count_written(spark, [path for _, _, path, _ in tables])
+    return [(name, n) for (name, _, _, _), n in zip(tables, counts)]
 
 
 def _rows_df(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -110,7 +124,7 @@ def bronze_ingest(raw: Raw, run: Run) -> DataFrame:
     does not fit fails the write rather than turning into NULL.
     """
     spark = raw.order_headers.sparkSession
-    rows = [(name, write_counted(df, run.path("bronze", name))) for name, df in raw.items()]
+    rows = _write_all(spark, [(name, df, run.path("bronze", name), None) for name, df in raw.items()])
     return _rows_df(spark, rows, COUNT_SCHEMA)
 
 
@@ -155,13 +169,16 @@ def silver_load(bronze: Raw, run: Run) -> DataFrame:
     for name in SILVER_ORDER:
         start = time.monotonic()
         try:
-            rows = write_counted(builders[name](), run.path("silver", name))
-            audit.append((name, rows, "ok", time.monotonic() - start))
+            write_table(builders[name](), run.path("silver", name))
+            audit.append([name, 0, "ok", time.monotonic() - start])
         except Exception as exc:
-            audit.append((name, 0, "failed", time.monotonic() - start))
+            audit.append([name, 0, "failed", time.monotonic() - start])
             failure = exc
             break
-    result = _rows_df(spark, audit, AUDIT_SCHEMA)
+    loaded = [row for row in audit if row[2] == "ok"]
+    for row, n in zip(loaded, count_written(spark, [run.path("silver", row[0]) for row in loaded])):
+        row[1] = n
+    result = _rows_df(spark, [tuple(row) for row in audit], AUDIT_SCHEMA)
     result.coalesce(1).write.mode("overwrite").parquet(run.path("audit", "silver_load"))
     if failure is not None:
         raise LoadFailed(f"silver load failed at {audit[-1][0]}") from failure
@@ -190,9 +207,7 @@ def gold_star_build(silver: sv.Silver, run: Run, publish: bool = True) -> DataFr
     """Build, store and (optionally) publish as views the nine star tables of one silver run."""
     spark = silver.orders.sparkSession
     star = st.build_star(silver)
-    rows = []
-    for name in STAR_ORDER:
-        rows.append((name, write_counted(getattr(star, name), run.path("gold", name))))
+    rows = _write_all(spark, [(name, getattr(star, name), run.path("gold", name), None) for name in STAR_ORDER])
     if publish:
         publish_views(spark, run)
     return _rows_df(spark, rows, COUNT_SCHEMA)
@@ -204,8 +219,8 @@ def publish_views(spark: SparkSession, run: Run, names=STAR_ORDER) -> None:
         read_layer(spark, run, "gold", name).createOrReplaceTempView(name)
 
 
-def _files(df: DataFrame) -> int:
-    return max(1, -(-df.count() // SNAPSHOT_ROWS_PER_FILE))
+def _files(rows: int) -> int:
+    return max(1, -(-rows // SNAPSHOT_ROWS_PER_FILE))
 
 
 def materialize_gold_facts(spark: SparkSession, run: Run) -> DataFrame:
@@ -219,6 +234,7 @@ def materialize_gold_facts(spark: SparkSession, run: Run) -> DataFrame:
     """
     orders = read_layer(spark, run, "gold", "fact_orders")
     items = read_layer(spark, run, "gold", "fact_order_items")
+    n_orders, n_items = count_written(spark, [run.path("gold", "fact_orders"), run.path("gold", "fact_order_items")])
 
     def orders_layout(df, writer):
         return (
@@ -230,12 +246,15 @@ def materialize_gold_facts(spark: SparkSession, run: Run) -> DataFrame:
     def items_layout(df, writer):
         return writer.option("parquet.bloom.filter.enabled#order_id", "true")
 
-    laid_orders = orders.repartitionByRange(_files(orders), "order_status", "order_id").sortWithinPartitions("order_status", "order_id")
-    laid_items = items.repartitionByRange(_files(items), "order_id").sortWithinPartitions("order_id", "order_item_id")
-    rows = [
-        ("fact_orders", write_counted(laid_orders, run.path("stored", "fact_orders"), orders_layout)),
-        ("fact_order_items", write_counted(laid_items, run.path("stored", "fact_order_items"), items_layout)),
-    ]
+    laid_orders = orders.repartitionByRange(_files(n_orders), "order_status", "order_id").sortWithinPartitions("order_status", "order_id")
+    laid_items = items.repartitionByRange(_files(n_items), "order_id").sortWithinPartitions("order_id", "order_item_id")
+    rows = _write_all(
+        spark,
+        [
+            ("fact_orders", laid_orders, run.path("stored", "fact_orders"), orders_layout),
+            ("fact_order_items", laid_items, run.path("stored", "fact_order_items"), items_layout),
+        ],
+    )
     return _rows_df(spark, rows, COUNT_SCHEMA)
 
 
