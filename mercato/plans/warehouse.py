@@ -23,6 +23,7 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,9 @@ STAR_ORDER = (
 )
 STORED_FACTS = ("fact_orders", "fact_order_items")
 
+# Independent table writes submitted at once (each is its own Spark job).
+WRITE_CONCURRENCY = 4
+
 # Target rows per output file of the fact snapshots.
 SNAPSHOT_ROWS_PER_FILE = 2_000_000
 
@@ -107,8 +111,10 @@ def count_written(spark: SparkSession, paths: list[str]) -> list[int]:
 
 
 def _write_all(spark: SparkSession, tables: list[tuple[str, DataFrame, str, Callable | None]]) -> list[tuple[str, int]]:
-    for _, df, path, configure in tables:
-        write_table(df, path, configure)
+    """Write independent tables as concurrent Spark jobs, then count them in one job."""
+    with ThreadPoolExecutor(max_workers=max(1, min(WRITE_CONCURRENCY, len(tables)))) as pool:
+        for future in [pool.submit(write_table, df, path, configure) for _, df, path, configure in tables]:
+            future.result()
     counts = count_written(spark, [path for _, _, path, _ in tables])
     return [(name, n) for (name, _, _, _), n in zip(tables, counts)]
 
@@ -206,7 +212,9 @@ def read_silver(spark: SparkSession, run: Run) -> sv.Silver:
 def gold_star_build(silver: sv.Silver, run: Run, publish: bool = True) -> DataFrame:
     """Build, store and (optionally) publish as views the nine star tables of one silver run."""
     spark = silver.orders.sparkSession
-    star = st.build_star(silver)
+    with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+        dims = st.build_dimensions(silver, run=pool.submit)
+    star = st.build_star(silver, dims)
     rows = _write_all(spark, [(name, getattr(star, name), run.path("gold", name), None) for name in STAR_ORDER])
     if publish:
         publish_views(spark, run)
