@@ -68,6 +68,7 @@ def _frames(star: Star) -> dict[str, DataFrame]:
 class Base:
     frame: str
     agg: Column
+    ignores: tuple[str, ...] = ()
 
 
 def _bases() -> dict[str, Base]:
@@ -90,8 +91,11 @@ def _bases() -> dict[str, Base]:
         "avg_product_volume": Base("products", F.avg(volume)),
         "avg_product_weight": Base("products", F.avg(F.col("product_weight_g").cast("double"))),
         "avg_delivery_days": Base("orders", F.avg(F.col("delivery_days").cast("double"))),
-        "delivered_orders": Base("orders", F.nullif(F.count_distinct(F.when(delivered, F.col("order_id"))), F.lit(0))),
-        "canceled_orders": Base("orders", F.nullif(F.count_distinct(F.when(F.col("order_status") == CANCELED, F.col("order_id"))), F.lit(0))),
+        # These two replace any outer status filter with their own status.
+        "delivered_orders": Base("orders", F.nullif(F.count_distinct(F.when(delivered, F.col("order_id"))), F.lit(0)), ("order_status",)),
+        "canceled_orders": Base(
+            "orders", F.nullif(F.count_distinct(F.when(F.col("order_status") == CANCELED, F.col("order_id"))), F.lit(0)), ("order_status",)
+        ),
         "late_orders": Base("orders", F.nullif(F.count_if(delivered & (d > e)), F.lit(0))),
         "on_time_orders": Base("orders", F.nullif(F.count_if(delivered & (d <= e)), F.lit(0))),
     }
@@ -147,22 +151,39 @@ def _needed(names: Sequence[str], bases: dict[str, Base]) -> list[str]:
     return out
 
 
-def measures(star: Star, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group of ``by`` (slicers from ``SLICERS``) and one column per measure."""
+def _filtered(df: DataFrame, where: dict, ignores: tuple[str, ...]) -> DataFrame:
+    """Apply the slicer filters that reach this frame (a value or a list of values each)."""
+    for column, wanted in where.items():
+        if column in df.columns and column not in ignores:
+            values = list(wanted) if isinstance(wanted, (list, tuple, set, frozenset)) else [wanted]
+            cond = F.col(column).isin([v for v in values if v is not None])
+            if any(v is None for v in values):
+                cond = cond | F.col(column).isNull()
+            df = df.where(cond)
+    return df
+
+
+def measures(star: Star, names: Sequence[str], by: Sequence[str] = (), where: dict | None = None) -> DataFrame:
+    """One row per group of ``by`` (slicers from ``SLICERS``) and one column per measure.
+
+    ``where`` maps slicers to a value or a list of values; each filter applies to
+    the frames it can reach, like a dashboard slicer.
+    """
     by = list(by)
-    unknown = [b for b in by if b not in SLICERS]
+    where = dict(where or {})
+    unknown = [b for b in [*by, *where] if b not in SLICERS]
     if unknown:
         raise ValueError(f"unknown slicers {unknown}; choose from {SLICERS}")
     bases = _bases()
     frames = _frames(star)
     needed = _needed(names, bases)
-    per_frame: dict[str, list[str]] = {}
+    per_frame: dict[tuple[str, tuple[str, ...]], list[str]] = {}
     for n in needed:
         if n in bases:
-            per_frame.setdefault(bases[n].frame, []).append(n)
+            per_frame.setdefault((bases[n].frame, bases[n].ignores), []).append(n)
     results = []
-    for frame, members in per_frame.items():
-        df = frames[frame]
+    for (frame, ignores), members in per_frame.items():
+        df = _filtered(frames[frame], where, ignores)
         keys = [b for b in by if b in df.columns]
         agg = df.groupBy(*keys).agg(*[bases[m].agg.alias(m) for m in members])
         results.append((keys, agg))

@@ -37,3 +37,26 @@ def test_unreachable_slicer_repeats_the_overall_value(spark, data_dir):
     overall = star.dim_seller.agg(F.count_distinct("seller_id")).first()[0]
     assert {r.total_sellers for r in got.collect()} == {overall}
     assert "aov" in available_measures()
+
+
+def test_filters_reach_only_linked_facts(spark, data_dir):
+    star = catalog.star_for(spark, os.path.join(data_dir, "sf0.01"))
+    got = measures(star, ["total_orders", "delivered_orders", "total_sellers"], by=["year"], where={"customer_state": "SP", "order_status": "canceled"})
+    expected = (
+        star.fact_orders.join(star.dim_customer.select("customer_key", "customer_state"), "customer_key")
+        .where((F.col("customer_state") == "SP") & (F.col("order_status") == "canceled") & F.col("purchase_date_key").isNotNull())
+        .groupBy((F.col("purchase_date_key") / 10000).cast("int").alias("year"))
+        .agg(F.count_distinct("order_id").alias("n"))
+    )
+    rows = {r.year: r for r in got.collect()}
+    for r in expected.collect():
+        assert rows[r.year].total_orders == r.n
+    # Delivered orders replace the status filter; sellers are not reached by either filter.
+    sp_delivered = (
+        star.fact_orders.join(star.dim_customer.select("customer_key", "customer_state"), "customer_key")
+        .where((F.col("customer_state") == "SP") & (F.col("order_status") == "delivered") & F.col("purchase_date_key").isNotNull())
+        .agg(F.count_distinct("order_id"))
+        .first()[0]
+    )
+    assert sum(r.delivered_orders or 0 for r in rows.values() if r.year is not None) == sp_delivered
+    assert {r.total_sellers for r in rows.values()} == {star.dim_seller.agg(F.count_distinct("seller_id")).first()[0]}
