@@ -119,6 +119,14 @@ DERIVED = {
     "on_time_rate": (("on_time_orders", "delivered_orders"), lambda c: _guarded(c("on_time_orders"), c("delivered_orders"))),
     "fulfillment_rate": (("delivered_orders", "total_orders"), lambda c: _guarded(c("delivered_orders"), c("total_orders"))),
 }
+# Shares: measure over the same measure with some grouping and filters removed.
+# (numerator, slicers removed from both grouping and filters; None removes the whole grouping
+# but keeps the filters).
+SHARES = {
+    "revenue_contribution": ("total_revenue", None),
+    "items_share": ("items_sold", ("category",)),
+    "revenue_share": ("item_freight_revenue", ("category",)),
+}
 ALIASES = {
     "orders_placed": "total_orders",
     "orders_in_scope": "total_orders",
@@ -129,7 +137,7 @@ ALIASES = {
 
 
 def available_measures() -> list[str]:
-    return sorted([n for n in _bases() if not n.startswith("_")] + list(DERIVED) + list(ALIASES))
+    return sorted([n for n in _bases() if not n.startswith("_")] + list(DERIVED) + list(ALIASES) + list(SHARES))
 
 
 def _needed(names: Sequence[str], bases: dict[str, Base]) -> list[str]:
@@ -174,6 +182,31 @@ def measures(star: Star, names: Sequence[str], by: Sequence[str] = (), where: di
     unknown = [b for b in [*by, *where] if b not in SLICERS]
     if unknown:
         raise ValueError(f"unknown slicers {unknown}; choose from {SLICERS}")
+    shares = [n for n in names if n in SHARES]
+    if shares:
+        plain = [n for n in names if n not in SHARES]
+        extra = [SHARES[n][0] for n in shares if SHARES[n][0] not in plain]
+        cells = measures(star, [*plain, *extra], by, where)
+        for n in shares:
+            base, removed = SHARES[n]
+            if removed is None:
+                den_by, den_where = [], where
+            else:
+                den_by = [b for b in by if b not in removed]
+                den_where = {k: v for k, v in where.items() if k not in removed}
+            den = measures(star, [base], den_by, den_where).withColumnRenamed(base, f"_den_{n}")
+            if den_by:
+                den = den.select(*[F.col(k).alias(f"_k_{k}") for k in den_by], f"_den_{n}")
+                cond = None
+                for k in den_by:
+                    eq = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+                    cond = eq if cond is None else cond & eq
+                cells = cells.join(den, cond, "left").drop(*[f"_k_{k}" for k in den_by])
+            else:
+                # The ungrouped total is a single value.
+                cells = cells.withColumn(f"_den_{n}", F.lit(den.first()[f"_den_{n}"]))
+            cells = cells.withColumn(n, ratio(F.col(base), F.col(f"_den_{n}")))
+        return cells.select(*by, *names)
     bases = _bases()
     frames = _frames(star)
     needed = _needed(names, bases)

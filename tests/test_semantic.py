@@ -60,3 +60,14 @@ def test_filters_reach_only_linked_facts(spark, data_dir):
     )
     assert sum(r.delivered_orders or 0 for r in rows.values() if r.year is not None) == sp_delivered
     assert {r.total_sellers for r in rows.values()} == {star.dim_seller.agg(F.count_distinct("seller_id")).first()[0]}
+
+
+def test_shares_match_the_category_dashboard(spark, data_dir):
+    star = catalog.star_for(spark, os.path.join(data_dir, "sf0.01"))
+    got = measures(star, ["items_sold", "item_freight_revenue", "revenue_share"], by=["category"])
+    expected = dashboards.category_measures(star)
+    assert _same(got, expected, ["category", "items_sold", "item_freight_revenue", "revenue_share"])
+    monthly = measures(star, ["total_revenue", "revenue_contribution"], by=["year", "month_number"]).where(F.col("year").isNotNull())
+    # The dashboard also lists months that only have shipping-limit lines (NULL revenue).
+    expected_m = dashboards.sales_measures_by_month(star).where(F.col("total_revenue").isNotNull())
+    assert _same(monthly, expected_m, ["year", "month_number", "total_revenue", "revenue_contribution"])
