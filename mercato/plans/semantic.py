@@ -136,8 +136,38 @@ ALIASES = {
 }
 
 
+# Measures against the previous calendar month; they need year and month_number in ``by``.
+SHIFTED = ("revenue_prev_month", "revenue_mom")
+
+
 def available_measures() -> list[str]:
-    return sorted([n for n in _bases() if not n.startswith("_")] + list(DERIVED) + list(ALIASES) + list(SHARES))
+    return sorted([n for n in _bases() if not n.startswith("_")] + list(DERIVED) + list(ALIASES) + list(SHARES) + list(SHIFTED))
+
+
+def _with_previous_month(star: Star, names: Sequence[str], by: list[str], where: dict) -> DataFrame:
+    """Revenue of the previous calendar month (not the previous month present) and growth."""
+    if "year" not in by or "month_number" not in by:
+        raise ValueError("previous-month measures need year and month_number in `by`")
+    plain = [n for n in names if n not in SHIFTED]
+    cur = measures(star, [*plain, *(["total_revenue"] if "total_revenue" not in plain else [])], by, where)
+    others = [b for b in by if b not in ("year", "month_number")]
+    rev = measures(star, ["total_revenue"], by, where).where(F.col("total_revenue").isNotNull())
+    ym = F.col("year") * 12 + F.col("month_number") - 1 + 1
+    prev = rev.select(
+        (F.floor(ym / 12)).cast("int").alias("_k_year"),
+        (ym % 12 + 1).cast("int").alias("_k_month_number"),
+        *[F.col(k).alias(f"_k_{k}") for k in others],
+        F.col("total_revenue").alias("revenue_prev_month"),
+    )
+    cond = None
+    for k in by:
+        eq = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = eq if cond is None else cond & eq
+    cells = cur.join(prev, cond, "left").drop(*[f"_k_{k}" for k in by])
+    cells = cells.withColumn(
+        "revenue_mom", ratio(F.coalesce(F.col("total_revenue"), F.lit(0)) - F.col("revenue_prev_month"), F.col("revenue_prev_month"))
+    )
+    return cells.select(*by, *names)
 
 
 def _needed(names: Sequence[str], bases: dict[str, Base]) -> list[str]:
@@ -182,6 +212,8 @@ def measures(star: Star, names: Sequence[str], by: Sequence[str] = (), where: di
     unknown = [b for b in [*by, *where] if b not in SLICERS]
     if unknown:
         raise ValueError(f"unknown slicers {unknown}; choose from {SLICERS}")
+    if any(n in SHIFTED for n in names):
+        return _with_previous_month(star, names, by, where)
     shares = [n for n in names if n in SHARES]
     if shares:
         plain = [n for n in names if n not in SHARES]

@@ -71,3 +71,11 @@ def test_shares_match_the_category_dashboard(spark, data_dir):
     # The dashboard also lists months that only have shipping-limit lines (NULL revenue).
     expected_m = dashboards.sales_measures_by_month(star).where(F.col("total_revenue").isNotNull())
     assert _same(monthly, expected_m, ["year", "month_number", "total_revenue", "revenue_contribution"])
+
+
+def test_previous_calendar_month(spark, data_dir):
+    star = catalog.star_for(spark, os.path.join(data_dir, "sf0.01"))
+    got = measures(star, ["total_revenue", "revenue_prev_month", "revenue_mom"], by=["year", "month_number"])
+    got = got.where(F.col("total_revenue").isNotNull())
+    expected = dashboards.revenue_growth_by_month(star).where(F.col("total_revenue").isNotNull())
+    assert _same(got, expected, ["year", "month_number", "total_revenue", "revenue_prev_month", "revenue_mom"])
