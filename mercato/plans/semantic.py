@@ -9,7 +9,8 @@ reaches orders by purchase date, lines by shipping-limit date and payments by
 payment date; the product category and seller state reach lines; the customer state
 reaches orders and payments; order status reaches orders; payment type reaches
 payments.  Measures on "orders in scope" (order revenue, order payments) carry the
-selected orders' ids to their lines or payments.  A slicer that cannot reach a
+selected orders' ids to their lines or payments; order revenue is also sliced by
+the line's category and seller state.  A slicer that cannot reach a
 measure's frame leaves that measure unsliced along it, so its value repeats across
 that slicer's values.  Derived measures (ratios, blank-aware sums) are computed
 after the per-frame results are joined on the shared slicers.
@@ -20,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.aggs import blank_add, ratio
@@ -40,19 +41,23 @@ def _frames(star: Star) -> dict[str, DataFrame]:
         "order_id", "customer_unique_id", "customer_state", "order_status", "delivery_days",
         "delivered_customer_date_key", "estimated_delivery_date_key", *month_of("purchase_date_key"),
     )
-    money = star.fact_order_items.groupBy("order_id").agg(F.sum("price").alias("_p"), F.sum("freight_value").alias("_f"))
     paid = star.fact_payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
     lines = (
         star.fact_order_items.join(star.dim_product.select("product_key", F.col("product_category_name_en").alias("category")), "product_key", "left")
         .join(star.dim_seller.select("seller_key", "seller_state"), "seller_key", "left")
         .select("order_id", "seller_key", "price", "freight_value", "category", "seller_state", *month_of("shipping_limit_date_key"))
     )
+    # Lines of the orders in scope: order slicers come from the order (purchase month,
+    # customer state, status), line slicers (category, seller state) from the line.
+    order_lines = lines.drop("year", "month_number").join(
+        orders.select("order_id", "year", "month_number", "customer_state", "order_status"), "order_id"
+    )
     payments = star.fact_payments.join(cust, "customer_key", "left").select(
         "order_id", "payment_value", "payment_type", "customer_state", *month_of("payment_date_key")
     )
     return {
         "orders": orders,
-        "order_lines": orders.join(money, "order_id"),
+        "order_lines": order_lines,
         "order_payments": orders.join(paid, "order_id"),
         "lines": lines,
         "payments": payments,
@@ -77,8 +82,8 @@ def _bases() -> dict[str, Base]:
     volume = (F.col("product_length_cm").cast("long") * F.col("product_width_cm") * F.col("product_height_cm")).cast("double")
     return {
         "total_orders": Base("orders", F.nullif(F.count_distinct("order_id"), F.lit(0))),
-        "_order_price": Base("order_lines", F.sum("_p")),
-        "_order_freight": Base("order_lines", F.sum("_f")),
+        "_order_price": Base("order_lines", F.sum("price")),
+        "_order_freight": Base("order_lines", F.sum("freight_value")),
         "payment_revenue": Base("order_payments", F.sum("_paid").cast("decimal(20,2)")),
         "total_customers": Base("customers", F.nullif(F.count_distinct("customer_unique_id"), F.lit(0))),
         "total_sellers": Base("sellers", F.nullif(F.count_distinct("seller_id"), F.lit(0))),
@@ -138,10 +143,16 @@ ALIASES = {
 
 # Measures against the previous calendar month; they need year and month_number in ``by``.
 SHIFTED = ("revenue_prev_month", "revenue_mom")
+# Order revenue kept only for the categories ranked in the top N (dense rank by revenue)
+# within each group of the other slicers; needs category in ``by``.
+TOP_N = "revenue_top_n"
+DEFAULT_TOP_N = 5
 
 
 def available_measures() -> list[str]:
-    return sorted([n for n in _bases() if not n.startswith("_")] + list(DERIVED) + list(ALIASES) + list(SHARES) + list(SHIFTED))
+    return sorted(
+        [n for n in _bases() if not n.startswith("_")] + list(DERIVED) + list(ALIASES) + list(SHARES) + list(SHIFTED) + [TOP_N]
+    )
 
 
 def _with_previous_month(star: Star, names: Sequence[str], by: list[str], where: dict) -> DataFrame:
@@ -201,7 +212,21 @@ def _filtered(df: DataFrame, where: dict, ignores: tuple[str, ...]) -> DataFrame
     return df
 
 
-def measures(star: Star, names: Sequence[str], by: Sequence[str] = (), where: dict | None = None) -> DataFrame:
+def _with_top_n(star: Star, names: Sequence[str], by: list[str], where: dict, top_n: int) -> DataFrame:
+    if "category" not in by:
+        raise ValueError("revenue_top_n needs category in `by`")
+    plain = [n for n in names if n != TOP_N]
+    cells = measures(star, [*plain, *(["total_revenue"] if "total_revenue" not in plain else [])], by, where)
+    others = [b for b in by if b != "category"]
+    # Categories are a small, fixed set, so ranking them per group is a small window.
+    rank = F.dense_rank().over(Window.partitionBy(*others).orderBy(F.desc_nulls_last("total_revenue")))
+    cells = cells.withColumn(TOP_N, F.when(F.col("total_revenue").isNotNull() & (rank <= top_n), F.col("total_revenue")))
+    return cells.select(*by, *names)
+
+
+def measures(
+    star: Star, names: Sequence[str], by: Sequence[str] = (), where: dict | None = None, top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
     """One row per group of ``by`` (slicers from ``SLICERS``) and one column per measure.
 
     ``where`` maps slicers to a value or a list of values; each filter applies to
@@ -212,6 +237,8 @@ def measures(star: Star, names: Sequence[str], by: Sequence[str] = (), where: di
     unknown = [b for b in [*by, *where] if b not in SLICERS]
     if unknown:
         raise ValueError(f"unknown slicers {unknown}; choose from {SLICERS}")
+    if TOP_N in names:
+        return _with_top_n(star, names, by, where, top_n)
     if any(n in SHIFTED for n in names):
         return _with_previous_month(star, names, by, where)
     shares = [n for n in names if n in SHARES]

@@ -79,3 +79,11 @@ def test_previous_calendar_month(spark, data_dir):
     got = got.where(F.col("total_revenue").isNotNull())
     expected = dashboards.revenue_growth_by_month(star).where(F.col("total_revenue").isNotNull())
     assert _same(got, expected, ["year", "month_number", "total_revenue", "revenue_prev_month", "revenue_mom"])
+
+
+def test_top_n_categories(spark, data_dir):
+    star = catalog.star_for(spark, os.path.join(data_dir, "sf0.01"))
+    got = measures(star, ["revenue_top_n"], by=["category"])
+    expected = dashboards.category_measures(star)
+    # The category dashboard ranks revenue of lines whose order is known; the same here.
+    assert _same(got, expected, ["category", "revenue_top_n"])
