@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.exact_copies import exact_copies
 from mercato.llm.mixing import mix_sources
+from mercato.llm.packing import default_tokenizer, pack_documents
 from mercato.llm.quality import judge, safe_cutoffs, with_counts
 from mercato.llm.secrets import scan_secrets
 from mercato.llm.sharding import stratified_shards
@@ -60,3 +61,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge(counted, cutoffs, "lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang"
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of at most 1,024 tokens."""
+    pieces = pack_documents(_table(spark, folder, "documents"), default_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
