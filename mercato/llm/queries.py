@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.exact_copies import exact_copies
 from mercato.llm.mixing import mix_sources
+from mercato.llm.near_copies import near_copies
 from mercato.llm.packing import default_tokenizer, pack_documents
 from mercato.llm.quality import judge, safe_cutoffs, with_counts
 from mercato.llm.secrets import scan_secrets
@@ -67,3 +68,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in sequences of at most 1,024 tokens."""
     pieces = pack_documents(_table(spark, folder, "documents"), default_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies: 85 % of three-word shingles in common."""
+    return near_copies(_table(spark, folder, "documents"), words=3, percent=85)
