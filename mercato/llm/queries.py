@@ -11,6 +11,7 @@ from mercato.llm.exact_copies import exact_copies
 from mercato.llm.mixing import mix_sources
 from mercato.llm.near_copies import near_copies
 from mercato.llm.packing import default_tokenizer, pack_documents
+from mercato.llm.passages import remove_repeats
 from mercato.llm.quality import judge, safe_cutoffs, with_counts
 from mercato.llm.secrets import scan_secrets
 from mercato.llm.sharding import stratified_shards
@@ -73,3 +74,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies: 85 % of three-word shingles in common."""
     return near_copies(_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 35-word passages that also occur elsewhere."""
+    kept = remove_repeats(_table(spark, folder, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
