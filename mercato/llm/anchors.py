@@ -17,15 +17,15 @@ class Stretches:
 
     ``anchor`` is the least hash among the GRAM-word runs inside each of the windows, ``first`` and
     ``last`` are the first words of the first and last window, ``text`` is the text they lie in,
-    ``anchor_at`` is the first place of the anchor, and ``anchors`` counts its places.
+    ``anchors`` counts the places of the anchor, and ``anchor_at`` lists them, stretch after stretch.
     """
 
     anchor: np.ndarray
     first: np.ndarray
     last: np.ndarray
     text: np.ndarray
-    anchor_at: np.ndarray
     anchors: np.ndarray
+    anchor_at: np.ndarray
 
 
 def stretches(words: Words, window: int) -> Stretches:
@@ -46,6 +46,5 @@ def stretches(words: Words, window: int) -> Stretches:
     anchor, reach = anchor[new], last - first + span
     places = ranges(first, reach)
     match = np.flatnonzero(grams[places] == np.repeat(anchor, reach))
-    cut = np.searchsorted(match, np.cumsum(reach))
-    anchors = np.diff(cut, prepend=0)
-    return Stretches(anchor, first, last, np.searchsorted(words.first, first, "right") - 1, places[match[cut - anchors]], anchors)
+    anchors = np.diff(np.searchsorted(match, np.cumsum(reach)), prepend=0)
+    return Stretches(anchor, first, last, np.searchsorted(words.first, first, "right") - 1, anchors, places[match])

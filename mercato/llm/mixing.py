@@ -113,7 +113,8 @@ def mix_sources(
     )
 
 
-def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
+def in_mixed_order(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The same documents and columns, sorted so that any stretch follows the target weights."""
-    mixed = mix_sources(docs, **options)
-    return mixed.orderBy("mix_slot", "mix_offset").drop("mix_slot", "mix_offset")
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("__row"), F.col(source_col).alias("__by"), F.col(id_col).alias("__id"))
+    size = F.coalesce(F.octet_length(F.col("__row")[text_col]), F.lit(0)) + F.lit(1)
+    return mix_sources(whole, source_col="__by", id_col="__id", size=size, **options).orderBy("mix_slot", "mix_offset").select("__row.*")

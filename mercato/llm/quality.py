@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.words import Words, hash_bytes, mix, pieces, ranges
+from mercato.llm.tables import stored
+from mercato.llm.words import Words, hash_bytes, mix, pieces
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.zeros(256, bool)
@@ -152,3 +153,14 @@ def judge(counted: DataFrame, cutoffs: DataFrame, stratum_col: str) -> DataFrame
         fine = fine & F.coalesce(score() <= F.col("__cutoffs")[name], F.lit(True))
     joined = counted.join(F.broadcast(cutoffs), F.col(stratum_col).eqNullSafe(F.col("__stratum")), "left")
     return joined.withColumns({"base_failed": base_failed(), "kept": fine}).drop("__stratum", "__cutoffs")
+
+
+def without_poor_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
+    """The documents that pass the fixed limits and the proven cutoffs, with all their columns.
+
+    A NULL or empty text fails.  NULL is a stratum of its own.
+    """
+    counted = stored(with_counts(docs.select(id_col, stratum_col, text_col), text_col).drop(text_col), "quality-counts")
+    cutoffs = stored(safe_cutoffs(counted, labels, id_col, stratum_col), "quality-cutoffs")
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("__row"), F.col(stratum_col).alias("__by"), F.col(text_col).alias("__text"))
+    return judge(with_counts(whole, "__text"), cutoffs, "__by").where("kept").select("__row.*")

@@ -15,6 +15,8 @@ from mercato.llm.passages import remove_repeats
 from mercato.llm.quality import judge, safe_cutoffs, with_counts
 from mercato.llm.secrets import scan_secrets
 from mercato.llm.sharding import stratified_shards
+from mercato.llm.site_lines import drop_site_lines, html_lines, url_host
+from mercato.llm.suffixes import repeated_passages
 from mercato.llm.tables import stored
 from mercato.session import ensure_checkpoint_dir
 
@@ -80,3 +82,14 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 35-word passages that also occur elsewhere."""
     kept = remove_repeats(_table(spark, folder, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages of 50 words or more that occur elsewhere, and where they are."""
+    return repeated_passages(_table(spark, folder, "documents"), window=50)
+
+
+def site_boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page without the lines that its site repeats."""
+    pages = _table(spark, folder, "pages").select("page_id", url_host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("lines"))
+    return drop_site_lines(pages).drop("lines")
