@@ -74,8 +74,10 @@ def mix_sources(
     smoothing: float = 0.7,
     seed: int = 0,
     period_slots: int = 1000,
+    slot: str = "mix_slot",
+    offset: str = "mix_offset",
 ) -> DataFrame:
-    """Add ``mix_slot`` and ``mix_offset``; sorted by both, the documents follow the target weights.
+    """Add the columns ``slot`` and ``offset``; sorted by both, the documents follow the target weights.
 
     A source's documents are shuffled by the seed and cut into blocks of ``block_size`` bytes
     (``size`` says how much a document counts; by default its UTF-8 bytes, plus 1).  A document
@@ -84,7 +86,7 @@ def mix_sources(
     given.  NULL is a source of its own.  Sources are a short list: more than 1,000 raise ValueError.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1) if size is None else size
-    docs = docs.drop("mix_slot", "mix_offset").withColumns({"__key": shuffled(seed, id_col), "__size": size.cast("long")})
+    docs = docs.drop(slot, offset).withColumns({"__key": shuffled(seed, id_col), "__size": size.cast("long")})
     totals = docs.groupBy(F.col(source_col).alias("s")).agg(F.sum("__size").alias("n")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"column {source_col} has more than {MAX_SOURCES} sources")
@@ -107,14 +109,12 @@ def mix_sources(
     # One row per source and phase: at most MAX_SOURCES squared, usually a few dozen.
     return (
         docs.join(F.broadcast(table), here)
-        .withColumn("mix_slot", F.expr("__start + (__block - __first) div __share * __length") + F.get("__slots", (k % F.col("__share")).cast("int")))
-        .withColumn("mix_offset", F.col("__mix_before"))
+        .withColumn(slot, F.expr("__start + (__block - __first) div __share * __length") + F.get("__slots", (k % F.col("__share")).cast("int")))
+        .withColumn(offset, F.col("__mix_before"))
         .drop("__key", "__size", "__block", "__mix_before", "__mix_total", *table.columns)
     )
 
 
-def in_mixed_order(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
     """The same documents and columns, sorted so that any stretch follows the target weights."""
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("__row"), F.col(source_col).alias("__by"), F.col(id_col).alias("__id"))
-    size = F.coalesce(F.octet_length(F.col("__row")[text_col]), F.lit(0)) + F.lit(1)
-    return mix_sources(whole, source_col="__by", id_col="__id", size=size, **options).orderBy("mix_slot", "mix_offset").select("__row.*")
+    return mix_sources(docs, slot="__slot", offset="__offset", **options).orderBy("__slot", "__offset").select(*docs.columns)

@@ -28,8 +28,12 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 
+def _count(name: str) -> Column:
+    return F.col("__counts")[name]
+
+
 def _ratio(part: str, whole: str) -> Column:
-    return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+    return F.coalesce(F.try_divide(_count(part), _count(whole)), F.lit(0.0))
 
 
 #: Name: score of a document, most lenient cutoff, and step from one candidate cutoff to the next stricter one.
@@ -91,7 +95,7 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the counts of each text; existing columns of these names are replaced."""
+    """Add the counts of each text as one column, ``__counts``."""
 
     @F.arrow_udf(f"struct<{','.join(f'{c}:long' for c in COUNTS)}>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -99,13 +103,12 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             parts = [text_counts(p["text"]) for p in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
             yield pa.StructArray.from_arrays([pa.array(np.concatenate([p[c] for p in parts]).astype(np.int64)) for c in COUNTS], list(COUNTS))
 
-    docs = docs.withColumn("__counts", measure(F.col(text_col)))
-    return docs.withColumns({c: F.col("__counts")[c] for c in COUNTS}).drop("__counts")
+    return docs.withColumn("__counts", measure(F.col(text_col)))
 
 
 def base_failed() -> Column:
     """The fixed limits: fewer than 50 words, or over half of them in repeated three-word runs."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (_count("n_words") < 50) | (100 * _count("n_repeat_words") > 50 * _count("n_words"))
 
 
 def binomial_tail(k: np.ndarray, n: int, p: float) -> np.ndarray:
@@ -146,13 +149,13 @@ def safe_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str, stratum_col
     return cutoffs.groupBy("__stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("__cutoffs"))
 
 
-def judge(counted: DataFrame, cutoffs: DataFrame, stratum_col: str) -> DataFrame:
-    """Add ``base_failed`` and ``kept``.  ``cutoffs`` has one row per stratum with over a thousand labels, so it is broadcast."""
+def judge(counted: DataFrame, cutoffs: DataFrame, stratum_col: str, verdict: str = "kept") -> DataFrame:
+    """Add the verdict.  ``cutoffs`` has one row per stratum with over a thousand labels, so it is broadcast."""
     fine = ~base_failed()
     for name, (score, _, _) in RULES.items():
         fine = fine & F.coalesce(score() <= F.col("__cutoffs")[name], F.lit(True))
     joined = counted.join(F.broadcast(cutoffs), F.col(stratum_col).eqNullSafe(F.col("__stratum")), "left")
-    return joined.withColumns({"base_failed": base_failed(), "kept": fine}).drop("__stratum", "__cutoffs")
+    return joined.withColumn(verdict, fine).drop("__stratum", "__cutoffs")
 
 
 def without_poor_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
@@ -162,5 +165,4 @@ def without_poor_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     """
     counted = stored(with_counts(docs.select(id_col, stratum_col, text_col), text_col).drop(text_col), "quality-counts")
     cutoffs = stored(safe_cutoffs(counted, labels, id_col, stratum_col), "quality-cutoffs")
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("__row"), F.col(stratum_col).alias("__by"), F.col(text_col).alias("__text"))
-    return judge(with_counts(whole, "__text"), cutoffs, "__by").where("kept").select("__row.*")
+    return judge(with_counts(docs, text_col), cutoffs, stratum_col, "__kept").where("__kept").select(*docs.columns)

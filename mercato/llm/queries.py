@@ -12,7 +12,7 @@ from mercato.llm.mixing import mix_sources
 from mercato.llm.near_copies import near_copies
 from mercato.llm.packing import default_tokenizer, pack_documents
 from mercato.llm.passages import remove_repeats
-from mercato.llm.quality import judge, safe_cutoffs, with_counts
+from mercato.llm.quality import base_failed, judge, safe_cutoffs, with_counts
 from mercato.llm.secrets import scan_secrets
 from mercato.llm.sharding import stratified_shards
 from mercato.llm.site_lines import drop_site_lines, html_lines, url_host
@@ -62,9 +62,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality counts and verdict, with cutoffs from the labelled documents."""
     counted = stored(with_counts(_table(spark, folder, "documents").select("doc_id", "lang", "text")).drop("text"), "quality-counts")
     cutoffs = safe_cutoffs(counted, _table(spark, folder, "labels"), "doc_id", "lang")
-    return judge(counted, cutoffs, "lang").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang"
-    )
+    judged = judge(counted, cutoffs, "lang").withColumn("base_failed", base_failed())
+    counts = [F.col("__counts")[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "lang")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

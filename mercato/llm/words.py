@@ -17,7 +17,7 @@ import xxhash
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _LONG = 1 << 16
 _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD1342543DE82EF95
@@ -122,7 +122,7 @@ def span_hashes(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return _spans(words.hash, start, end, _WORD_STEP)
 
 
-def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds about ``max_bytes`` of text, or one longer text."""
     size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     at = 0
@@ -131,3 +131,5 @@ def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 21) -> Iter
         stop = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + max_bytes, "right")))
         yield batch.slice(at, stop - at)
         at = stop
+    # Workers wait for their next task; what they keep is lost to the executor.
+    pa.default_memory_pool().release_unused()
