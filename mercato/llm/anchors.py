@@ -34,9 +34,10 @@ def stretches(words: Words, window: int) -> Stretches:
     if not len(at):
         none = np.zeros(0, np.int64)
         return Stretches(none.astype(np.uint64), none, none, none, none, none)
-    start = np.arange(len(words.hash) - GRAM + 1)
-    grams = least = span_hashes(words, start, start + GRAM)
-    span, size = window - GRAM + 1, 1
+    gram = min(GRAM, window)
+    start = np.arange(len(words.hash) - gram + 1)
+    grams = least = span_hashes(words, start, start + gram)
+    span, size = window - gram + 1, 1
     while 2 * size <= span:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
