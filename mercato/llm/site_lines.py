@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PARTS = 64
 _HIDDEN = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->"
 _BREAK = r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|nav|header|footer|article|section|title|head|body|html)\b[^>]*>"
 
@@ -41,10 +42,13 @@ def drop_site_lines(pages: DataFrame, host_col: str = "host", lines_col: str = "
     counts = site.select("__host", F.explode(F.array_distinct(F.transform("__lines", _key))).alias("key")).groupBy("__host", "key").count()
     common = counts.join(totals, F.col("__host") == F.col("__site")).where(F.col("count") > share * F.col("__pages"))
     common = common.groupBy("__host").agg(F.collect_list("key").alias("__common"))
+    # A host may hold most pages, so its pages are dealt over several tasks, each with a copy of the host's row.
+    pages = pages.withColumn("__part", F.pmod(F.xxhash64(*pages.columns), F.lit(PARTS)))
+    common = common.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     stays = F.filter("__lines", lambda line: ~F.coalesce(F.array_contains("__common", _key(line)), F.lit(False)))
     return (
-        pages.join(common, F.col(host_col) == F.col("__host"), "left")
+        pages.join(common, (F.col(host_col) == F.col("__host")) & (F.col("__part") == F.col("__copy")), "left")
         .withColumn("__stays", stays)
         .withColumns({"n_lines": F.size("__lines"), "n_dropped": F.size("__lines") - F.size("__stays"), "text": F.concat_ws("\n", "__stays")})
-        .drop("__host", "__common", "__lines", "__stays")
+        .drop("__host", "__common", "__lines", "__stays", "__part", "__copy")
     )
