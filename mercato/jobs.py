@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import analytics, catalog, explore, measures, profiles, quality, reports, risk_model, warehouse
-from mercato.session import shared_folder, warehouse_root
+from mercato.session import warehouse_root
 from mercato.streaming import orders as order_streams, reviews as review_streams
 from mercato.sources.raw import load_raw
 
@@ -397,30 +397,28 @@ def low_review_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams -------------------------------------------------------------------------
 
-def _stream_root(spark: SparkSession, folder: str, name: str) -> str:
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:8]
-    return shared_folder(spark, f"streams/{name}-{digest}")
+def _stream_source(folder: str, table: str) -> str:
+    """A table's path as a pattern: unlike a plain path, it lets a stream read both a single file and a folder of files."""
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
 def order_stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly delivered sales kept current from order and line streams."""
-    root = _stream_root(spark, folder, "order_stream_monthly_sales")
+    root = f"{warehouse_folder(spark, folder)}/streams/orders"
     paths = order_streams.OrderStreamPaths(
-        orders_source=folder,
-        items_source=folder,
+        orders_source=_stream_source(folder, "order_headers"),
+        items_source=_stream_source(folder, "order_items"),
         landing=f"{root}/landing",
         checkpoints=f"{root}/progress",
-        orders_glob="order_headers.parquet",
-        items_glob="order_items.parquet",
     )
     return order_streams.order_stream_monthly_sales(spark, paths)
 
 
 def review_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned review table maintained from a review stream."""
-    root = _stream_root(spark, folder, "review_stream_latest")
+    root = f"{warehouse_folder(spark, folder)}/streams/reviews"
     paths = review_streams.ReviewStreamPaths(
-        source=folder, store=f"{root}/store", checkpoint=f"{root}/progress", glob="order_reviews.parquet"
+        source=_stream_source(folder, "order_reviews"), store=f"{root}/store", checkpoint=f"{root}/progress"
     )
     return review_streams.review_stream_latest(spark, paths)
 

@@ -6,7 +6,8 @@ the first time a query computes it, and later queries reuse those blocks.  The
 surrogate keys inside come from checkpointed data, so if an executor holding
 cached blocks is lost, Spark recomputes them from lineage with identical results.
 For production reads of a stored, published star see :mod:`mercato.plans.warehouse`.
-Call :func:`forget` after the raw folder changes.
+A build belongs to the files it was made from: when files of the folder are added, removed or
+rewritten, the next request builds anew.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from dataclasses import replace
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.plans import silver as sv
 from mercato.plans.silver import Silver, build_silver
 from mercato.plans.star import Star, build_dimensions, build_star
 from mercato.session import ensure_checkpoint_dir
-from mercato.sources.raw import Raw, load_raw
+from mercato.sources.raw import RAW_TABLES, Raw, load_raw
 
 _LOCK = threading.Lock()
 _LAZY_SILVER = (
@@ -36,19 +38,29 @@ _LAZY_SILVER = (
     "order_reviews",
 )
 _BUILT: dict[tuple[int, str], tuple[Raw, Silver, Star]] = {}
+_FILES: dict[tuple[int, str], Row] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[int, str]:
     return (id(spark._jsparkSession), folder.rstrip("/"))
 
 
+def _files(spark: SparkSession, folder: str) -> Row:
+    """Count and digest of the raw files' names, sizes and times; their contents are not read."""
+    paths = [f"{folder.rstrip('/')}/{table}.parquet" for table in RAW_TABLES]
+    listed = spark.read.format("binaryFile").load(paths)
+    return listed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+
+
 def _freeze(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def build(spark: SparkSession, folder: str) -> tuple[Raw, Silver, Star]:
     """Raw, silver and gold tables for ``folder``; built and frozen on first use."""
-    key = _key(spark, folder)
+    key, files = _key(spark, folder), _files(spark, folder)
+    if _FILES.get(key, files) != files:
+        forget(spark, folder)
     with _LOCK:
         if key in _BUILT:
             return _BUILT[key]
@@ -68,7 +80,7 @@ def build(spark: SparkSession, folder: str) -> tuple[Raw, Silver, Star]:
             )
         star = build_star(frozen_silver, dims)
         frozen_star = Star(**{name: _freeze(df) for name, df in star.items()})
-        _BUILT[key] = (raw, frozen_silver, frozen_star)
+        _BUILT[key], _FILES[key] = (raw, frozen_silver, frozen_star), files
         return _BUILT[key]
 
 
@@ -89,6 +101,7 @@ def forget(spark: SparkSession | None = None, folder: str | None = None) -> None
     with _LOCK:
         keys = list(_BUILT) if spark is None else [_key(spark, folder or "")]
         for key in keys:
+            _FILES.pop(key, None)
             built = _BUILT.pop(key, None)
             if built is not None:
                 for part in built[1:]:

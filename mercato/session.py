@@ -58,13 +58,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder for stream progress or stored state under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}"
-
-
 def warehouse_root(spark: SparkSession) -> str:
-    """Default root for stored warehouse layers: the session's SQL warehouse folder."""
+    """Default root for stored warehouse layers: the session's SQL warehouse folder.
+
+    Its default is a folder of the machine that Spark's driver runs on, which a cluster cannot share.
+    """
+    if not spark.sparkContext.master.startswith("local") and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at a folder that all executors share")
     root = spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(root, "mercato") if "://" not in root else root.rstrip("/") + "/mercato"

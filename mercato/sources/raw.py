@@ -1,16 +1,16 @@
 """Reading the nine raw extracts with their declared schemas.
 
-Parquet extracts are conformed to the declared schema with strict casts: under ANSI
-mode a value that does not fit its declared type fails the read instead of quietly
-becoming NULL.  CSV extracts are parsed with the declared schema and ``FAILFAST``.
+Parquet extracts are conformed to the declared schema with strict casts: a value that its
+declared type cannot hold unchanged fails the read, whether or not the session uses ANSI mode.  CSV extracts are parsed with the declared schema and ``FAILFAST``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from mercato.sources.schemas import RAW_SCHEMAS
 
@@ -28,6 +28,19 @@ RAW_TABLES = (
 )
 
 
+_EXACT = "decimal(38,10)"
+
+
+def _strict_cast(column: Column, name: str, target: DataType) -> Column:
+    """The value in its declared type; an error where it has none or would be rounded or cut."""
+    value = column.try_cast(target)
+    same = value.isNotNull()
+    if isinstance(target, (IntegralType, DecimalType)):
+        same = value.cast(_EXACT) == column.try_cast(_EXACT)
+    message = F.concat(F.lit(f"{name}: not a {target.simpleString()}: "), column.cast("string"))
+    return F.when(column.isNull() | F.coalesce(same, F.lit(False)), value).otherwise(F.raise_error(message).cast(target))
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns in declared order, cast strictly to declared types."""
     schema = RAW_SCHEMAS[table]
@@ -39,7 +52,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     for field in schema.fields:
         src = df.schema[field.name].dataType
         c = F.col(field.name)
-        cols.append((c if src == field.dataType else c.cast(field.dataType)).alias(field.name))
+        cols.append((c if src == field.dataType else _strict_cast(c, f"{table}.{field.name}", field.dataType)).alias(field.name))
     return df.select(*cols)
 
 
