@@ -12,6 +12,7 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.plans import analytics, catalog, explore, measures, profiles, quality, reports, risk_model, warehouse
 from mercato.session import warehouse_root
@@ -336,39 +337,44 @@ def warehouse_folder(spark: SparkSession, folder: str) -> str:
     return f"{warehouse_root(spark)}/{name}-{digest}"
 
 
-def _staged(spark: SparkSession, folder: str, upto: str):
+def _staged(spark: SparkSession, folder: str, upto: str) -> DataFrame:
+    """Build the layers up to ``upto`` in a new run, publish them together, and return the last one's report."""
     run = warehouse.new_run(warehouse_folder(spark, folder))
-    out = {"bronze": warehouse.bronze_ingest(load_raw(spark, folder), run)}
-    if upto == "bronze":
-        return run, out
-    out["silver"] = warehouse.silver_load(warehouse.read_bronze(spark, run), run)
-    if upto == "silver":
-        return run, out
-    out["gold"] = warehouse.gold_star_build(warehouse.read_silver(spark, run), run)
-    if upto == "gold":
-        return run, out
-    out["stored"] = warehouse.materialize_gold_facts(spark, run)
-    return run, out
+    steps = {
+        "bronze": lambda: warehouse.bronze_ingest(load_raw(spark, folder), run),
+        "silver": lambda: warehouse.silver_load(warehouse.read_bronze(spark, run), run),
+        "gold": lambda: warehouse.gold_star_build(warehouse.read_silver(spark, run), run),
+        "stored": lambda: warehouse.materialize_gold_facts(spark, run),
+    }
+    tables = None
+    for layer, build in steps.items():
+        report = build()
+        rows = report.select(F.lit(layer).alias("layer"), "table_name", "row_count")
+        tables = rows if tables is None else tables.unionByName(rows)
+        if layer == upto:
+            break
+    warehouse.publish(spark, run, tables)
+    return report
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw extracts as bronze tables; rows per table."""
-    return _staged(spark, folder, "bronze")[1]["bronze"]
+    return _staged(spark, folder, "bronze")
 
 
 def silver_load(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, then rebuild the ten silver tables; one audit row per load."""
-    return _staged(spark, folder, "silver")[1]["silver"]
+    return _staged(spark, folder, "silver")
 
 
 def gold_star_build(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, load silver, then store and publish the star; rows per table."""
-    return _staged(spark, folder, "gold")[1]["gold"]
+    return _staged(spark, folder, "gold")
 
 
 def materialize_gold_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Full build up to the laid-out fact snapshots; rows per snapshot."""
-    return _staged(spark, folder, "stored")[1]["stored"]
+    return _staged(spark, folder, "stored")
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ TEXT_RULES = (
         ("customers", "customer_zip_code_prefix", "zip_digits", "charset", "[^0-9]"),
         ("sellers", "seller_zip_code_prefix", "zip_digits", "charset", "[^0-9]"),
         ("geolocation", "geolocation_city", "city_length", "length", (2, 40)),
-        ("customers", "customer_city", "city_length", "length", (3, 1000000)),
+        ("customers", "customer_city", "city_length", "length", (3, 2**31 - 1)),
         ("sellers", "seller_city", "city_length", "length", (0, 100)),
         ("geolocation", "geolocation_city", "city_letters", "charset", "[^a-zA-ZÀ-ÿ ]"),
         ("customers", "customer_city", "city_letters", "charset", "[^a-zA-ZÀ-ÿ ]"),

@@ -86,8 +86,8 @@ def order_features(star: Star, silver: Silver) -> DataFrame:
         F.sum("freight_value").cast("double").alias("freight_total"),
         F.count(F.lit(1)).alias("items"),
         F.count_distinct("seller_key").alias("sellers"),
-        F.mode("product_category_name_en").alias("main_category"),
-        F.first("seller_state", ignorenulls=True).alias("seller_state"),
+        F.mode("product_category_name_en", deterministic=True).alias("main_category"),
+        F.min("seller_state").alias("seller_state"),
         F.avg("s_lat").alias("s_lat"),
         F.avg("s_lng").alias("s_lng"),
     )

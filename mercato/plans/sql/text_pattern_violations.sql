@@ -61,7 +61,7 @@ SELECT 'sellers' AS table_name, 'seller_zip_code_prefix' AS column_name, 'zip_di
 UNION ALL
 SELECT 'geolocation' AS table_name, 'geolocation_city' AS column_name, 'city_length' AS rule, count(*) FILTER (WHERE NOT (length(rtrim(CAST(geolocation_city AS VARCHAR), ' ')) BETWEEN 2 AND 40)) AS violations FROM geolocation AS x
 UNION ALL
-SELECT 'customers' AS table_name, 'customer_city' AS column_name, 'city_length' AS rule, count(*) FILTER (WHERE NOT (length(rtrim(CAST(customer_city AS VARCHAR), ' ')) BETWEEN 3 AND 1000000)) AS violations FROM customers AS x
+SELECT 'customers' AS table_name, 'customer_city' AS column_name, 'city_length' AS rule, count(*) FILTER (WHERE NOT (length(rtrim(CAST(customer_city AS VARCHAR), ' ')) >= 3)) AS violations FROM customers AS x
 UNION ALL
 SELECT 'sellers' AS table_name, 'seller_city' AS column_name, 'city_length' AS rule, count(*) FILTER (WHERE NOT (length(rtrim(CAST(seller_city AS VARCHAR), ' ')) BETWEEN 0 AND 100)) AS violations FROM sellers AS x
 UNION ALL

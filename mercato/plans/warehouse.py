@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -279,22 +280,30 @@ def publish(spark: SparkSession, run: Run, tables: DataFrame) -> None:
     entries.coalesce(1).write.mode("append").parquet(run.manifest)
 
 
-def current_run(spark: SparkSession, root: str) -> Run | None:
-    """The newest published run under ``root``, or None before the first publish."""
-    manifest = Run(root, "").manifest
+def current_run(spark: SparkSession, root: str, layer: str | None = None) -> Run | None:
+    """The newest published run under ``root`` that holds ``layer`` (any, if not given), or None before the first."""
     try:
-        latest = spark.read.parquet(manifest).agg(F.max_by("run_id", "published_at").alias("r")).first()
-    except Exception:
+        published = spark.read.parquet(Run(root, "").manifest)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return Run(root, latest["r"]) if latest and latest["r"] else None
+    if layer:
+        published = published.where(F.col("layer") == layer)
+    latest = published.agg(F.max_by("run_id", "published_at").alias("r")).first()
+    return Run(root, latest["r"]) if latest["r"] else None
 
 
 def published_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
-    """Read a table of the current published run."""
-    run = current_run(spark, root)
+    """Read a table of the newest published run that holds its layer."""
+    run = current_run(spark, root, layer)
     if run is None:
-        raise FileNotFoundError(f"nothing published under {root}")
-    return read_layer(spark, run, layer, table)
+        raise FileNotFoundError(f"no {layer} layer published under {root}")
+    stored = read_layer(spark, run, layer, table)
+    if layer == "stored":
+        # Folders of a partitioned snapshot put their column last.
+        stored = stored.select(*read_layer(spark, run, "gold", table).columns)
+    return stored
 
 
 def warehouse_refresh(raw: Raw, root: str) -> DataFrame:

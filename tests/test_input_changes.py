@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato import jobs
 from mercato.plans import catalog
+from mercato.plans.warehouse import current_run, published_table
 from mercato.sources.raw import RAW_TABLES, conform, read_raw
 
 
@@ -55,3 +56,14 @@ def test_values_that_do_not_fit_fail(spark, data_dir, column, value, ansi):
         assert [str(r["price"]) for r in fine.collect()] == ["10.10", "10.10"]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_stored_steps_publish_their_tables(spark, parts):
+    root = jobs.warehouse_folder(spark, parts)
+    jobs.materialize_gold_facts(spark, parts)
+    stored = published_table(spark, root, "stored", "fact_orders")
+    assert stored.columns == published_table(spark, root, "gold", "fact_orders").columns
+    jobs.bronze_ingest(spark, parts)
+    assert current_run(spark, root, "bronze") != current_run(spark, root, "silver")
+    assert published_table(spark, root, "bronze", "products").count() == read_raw(spark, parts, "products").count()
+    assert published_table(spark, root, "silver", "silver_products").count() > 0
