@@ -13,6 +13,9 @@ registers grows with the sets' similarity.
    of one text don't yield millions of pairs.
 4. The joint likelihood of two sketches estimates their similarity; clearly different pairs are dropped.
 5. The others are compared by their full sets, and confirmed links form connected components.
+6. Nodes of a larger bucket that ended up outside the component of its most central node are then compared
+   with all nodes of the bucket that belong to other components.  Only pairs within one component are
+   never compared, and they can't change the groups.
 """
 
 from __future__ import annotations
@@ -119,18 +122,39 @@ def _buckets(nodes: DataFrame, m: int) -> DataFrame:
     return nodes.select("node", "registers").mapInArrow(cut, f"node {kind}, bucket long")
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs (hub, node) to compare."""
-    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(buckets.join(sizes, "bucket"), "shared-buckets")
-    small, large = shared.where(F.col("size") <= SMALL_BUCKET), shared.where(F.col("size") > SMALL_BUCKET)
+def _candidates(shared: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs (hub, node) to compare: all within small buckets, those with the most central node in larger ones."""
+    small = shared.where(F.col("size") <= SMALL_BUCKET)
     near = small.select("bucket", F.col("node").alias("hub")).join(small.select("bucket", "node"), "bucket").where("hub < node")
-    company = shared.groupBy("node").agg(F.sum("size").alias("company"))
-    hubs = large.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
-    star = large.join(hubs, "bucket").where("hub <> node")
+    star = shared.join(hubs, "bucket").where("hub <> node")
     return near.select("hub", "node").unionByName(star.select("hub", "node")).distinct()
 
 
+def _central(shared: DataFrame) -> DataFrame:
+    """The most central node of each larger bucket."""
+    company = shared.groupBy("node").agg(F.sum("size").alias("company"))
+    large = shared.where(F.col("size") > SMALL_BUCKET).join(company, "node")
+    return large.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+
+
+def _across(shared: DataFrame, hubs: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a larger bucket in different components, whose set sizes allow a link."""
+    placed = (
+        shared.where(F.col("size") > SMALL_BUCKET)
+        .join(nodes.select("node", "n"), "node")
+        .join(roots, "node", "left")
+        .select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
+    )
+    main = placed.join(hubs.withColumnRenamed("hub", "node"), ["bucket", "node"]).select("bucket", F.col("node").alias("centre"), F.col("root").alias("main"))
+    apart = placed.join(main, "bucket").where("root <> main").select("bucket", "centre", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "root")])
+    pairs = apart.join(placed, "bucket").where(
+        (F.col("root") != F.col("root_a"))
+        & (F.col("node") != F.col("centre"))
+        & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
+    )
+    return pairs.select(F.least("node", "node_a").alias("hub"), F.greatest("node", "node_a").alias("node")).distinct()
+
+
 def _likely(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     for side in ("hub", "node"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("registers").alias(f"r_{side}")), side)
@@ -182,11 +206,21 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     nodes = stored(known.groupBy("content").agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("registers").alias("registers")), "set-nodes")
     # Five standard deviations of the estimate below the threshold.
     least = percent / 100 - 5 * math.sqrt(percent / 100 * (1 - percent / 100) / m)
-    pairs = stored(_likely(_candidates(_buckets(nodes, m)), nodes, least), "likely-pairs")
-    links = _confirmed(pairs, docs, words, percent).select(F.col("hub").alias("u"), F.col("node").alias("v"))
+    buckets = _buckets(nodes, m)
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stored(buckets.join(sizes, "bucket"), "shared-buckets")
+    hubs = stored(_central(shared), "central-nodes")
+
+    def links(candidates: DataFrame) -> DataFrame:
+        pairs = stored(_likely(candidates, nodes, least), "likely-pairs")
+        return _confirmed(pairs, docs, words, percent).select(F.col("hub").alias("u"), F.col("node").alias("v"))
+
     # An id with several texts links their nodes.
     own = known.join(nodes.select("content", "node"), "content").where("id <> node").select(F.col("id").alias("u"), F.col("node").alias("v"))
-    roots = components(links.unionByName(own))
+    roots = components(links(_candidates(shared, hubs)).unionByName(own))
+    more = stored(links(_across(shared, hubs, roots, nodes, percent)), "further-links")
+    if not more.isEmpty():
+        roots = components(more.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
     found = sketches.select("id", "n").join(roots, F.col("id") == F.col("node"), "left")
     root = F.coalesce("root", "id")
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), root.alias("component_id"), F.col("id").eqNullSafe(root).alias("kept"))

@@ -59,6 +59,16 @@ def test_near_copies(docs):
     assert result == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_chains_of_near_copies_hold_together(spark):
+    """Neighbours share enough shingles, texts further apart don't, and a second chain shares less with the first."""
+    long = [f"w{i}" for i in range(600)]
+    rows = [(i, " ".join(long[4 * i : 4 * i + 200])) for i in range(80)]
+    other = [w if i % 14 else f"v{i}" for i, w in enumerate(long)]
+    rows += [(100 + i, " ".join(other[4 * i : 4 * i + 200])) for i in range(80)]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i // 100 * 100 for i, _ in rows}
+
+
 @pytest.mark.parametrize("window", [10, 35])
 def test_remove_repeats(docs, window):
     texts = {i: words(text) for i, text, *_ in sample()}
