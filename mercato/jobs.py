@@ -1,9 +1,8 @@
 """Every query as a function of ``(spark, folder)``, where ``folder`` holds the raw extracts.
 
 These are the entry points a scheduler (or a notebook) calls.  Each reads the raw
-tables in ``folder`` (``<table>.parquet``), builds or reuses that folder's silver
-run and star (see :mod:`mercato.plans.catalog`) and returns a DataFrame; nothing is
-collected.
+tables it needs from ``folder`` (``<table>.parquet``, see :mod:`mercato.plans.catalog`)
+and returns a DataFrame; nothing is collected.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.plans import analytics, catalog, explore, measures, profiles, quality, reports, risk_model, warehouse
+from mercato.plans import analytics, catalog, explore, insights, measures, profiles, quality, reports, risk_model, warehouse
 from mercato.session import warehouse_root
 from mercato.streaming import orders as order_streams, reviews as review_streams
 from mercato.sources.raw import load_raw
@@ -78,35 +77,35 @@ def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
 # Star tables -------------------------------------------------------------------
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_customer
+    return catalog.numbered_star_for(spark, folder).dim_customer
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_seller
+    return catalog.numbered_star_for(spark, folder).dim_seller
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_product
+    return catalog.numbered_star_for(spark, folder).dim_product
 
 
 def dim_geography(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_geography
+    return catalog.numbered_star_for(spark, folder).dim_geography
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).fact_orders
+    return catalog.numbered_star_for(spark, folder).fact_orders
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).fact_order_items
+    return catalog.numbered_star_for(spark, folder).fact_order_items
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).fact_payments
+    return catalog.numbered_star_for(spark, folder).fact_payments
 
 
 def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).fact_reviews
+    return catalog.numbered_star_for(spark, folder).fact_reviews
 
 
 # Reports -----------------------------------------------------------------------
@@ -325,7 +324,7 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated surrogate keys and broken fact-to-dimension links in the star."""
-    return quality.gold_integrity_checks(_star(spark, folder))
+    return quality.gold_integrity_checks(catalog.numbered_star_for(spark, folder))
 
 
 # Stored warehouse ----------------------------------------------------------------
@@ -451,3 +450,27 @@ def text_length_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def zip_diversity_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.zip_diversity_by_state(catalog.raw_for(spark, folder))
+
+def order_freight_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.order_freight_totals(catalog.raw_for(spark, folder))
+
+def column_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.column_value_profile(catalog.raw_for(spark, folder))
+
+def value_shape_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.value_shape_histogram(catalog.raw_for(spark, folder))
+
+
+# Across the facts -----------------------------------------------------------------
+
+def category_review_by_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.category_review_by_delivery_status(_star(spark, folder))
+
+def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.shipping_lanes(_star(spark, folder))
+
+def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.categories_bought_together(_star(spark, folder))
+
+def growth_by_state_and_category(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.growth_by_state_and_category(_star(spark, folder))

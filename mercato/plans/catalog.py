@@ -1,109 +1,86 @@
-"""Build the silver run and the star once per session and folder, then reuse it.
-
-Reports, exploratory queries and measures all read the same star.  The first
-request for a folder plans it; each table is persisted (memory, spilling to disk)
-the first time a query computes it, and later queries reuse those blocks.  The
-surrogate keys inside come from checkpointed data, so if an executor holding
-cached blocks is lost, Spark recomputes them from lineage with identical results.
-For production reads of a stored, published star see :mod:`mercato.plans.warehouse`.
-A build belongs to the files it was made from: when files of the folder are added, removed or
-rewritten, the next request builds anew.
+"""The raw, silver and star tables of a folder, each planned when a query first asks for it.
+
+Nothing is kept between queries: every call reads the folder as it is then, opens only
+the tables that its query uses, and leaves column pruning and filters to the Parquet scans.
+
+Reports, exploratory queries and measures join facts to dimensions but never show a surrogate
+key, so their star uses the rows' own ids as keys and numbers nothing.  For reads of a stored,
+published star see :mod:`mercato.plans.warehouse`.
 """
 
 from __future__ import annotations
 
-import threading
-from dataclasses import replace
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from mercato.functions.dates import CALENDAR_END, CALENDAR_START
 from mercato.plans import silver as sv
-from mercato.plans.silver import Silver, build_silver
-from mercato.plans.star import Star, build_dimensions, build_star
-from mercato.session import ensure_checkpoint_dir
-from mercato.sources.raw import RAW_TABLES, Raw, load_raw
-
-_LOCK = threading.Lock()
-_LAZY_SILVER = (
-    "geolocation",
-    "category_translation",
-    "products",
-    "sellers",
-    "customers",
-    "orders",
-    "dim_date",
-    "order_reviews",
-)
-_BUILT: dict[tuple[int, str], tuple[Raw, Silver, Star]] = {}
-_FILES: dict[tuple[int, str], Row] = {}
-
-
-def _key(spark: SparkSession, folder: str) -> tuple[int, str]:
-    return (id(spark._jsparkSession), folder.rstrip("/"))
-
-
-def _files(spark: SparkSession, folder: str) -> Row:
-    """Count and digest of the raw files' names, sizes and times; their contents are not read."""
-    paths = [f"{folder.rstrip('/')}/{table}.parquet" for table in RAW_TABLES]
-    listed = spark.read.format("binaryFile").load(paths)
-    return listed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
-
-
-def _freeze(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def build(spark: SparkSession, folder: str) -> tuple[Raw, Silver, Star]:
-    """Raw, silver and gold tables for ``folder``; built and frozen on first use."""
-    key, files = _key(spark, folder), _files(spark, folder)
-    if _FILES.get(key, files) != files:
-        forget(spark, folder)
-    with _LOCK:
-        if key in _BUILT:
-            return _BUILT[key]
-        ensure_checkpoint_dir(spark)
-        raw = load_raw(spark, folder)
-        # The six key assignments are independent Spark jobs; submitting them from
-        # threads lets the scheduler run them side by side instead of leaving most
-        # task slots idle while each small job finishes.
-        with ThreadPoolExecutor(max_workers=6) as pool:
-            payments = pool.submit(sv.silver_order_payments, raw.order_payments)
-            items = pool.submit(sv.silver_order_items, raw.order_items)
-            lazy = build_silver(raw, renumber=False)
-            lazy = replace(lazy, **{name: _freeze(getattr(lazy, name)) for name in _LAZY_SILVER})
-            dims = build_dimensions(lazy, run=pool.submit)
-            frozen_silver = replace(
-                lazy, order_payments=_freeze(payments.result()), order_items=_freeze(items.result())
-            )
-        star = build_star(frozen_silver, dims)
-        frozen_star = Star(**{name: _freeze(df) for name, df in star.items()})
-        _BUILT[key], _FILES[key] = (raw, frozen_silver, frozen_star), files
-        return _BUILT[key]
-
-
-def star_for(spark: SparkSession, folder: str) -> Star:
-    return build(spark, folder)[2]
-
-
-def silver_for(spark: SparkSession, folder: str) -> Silver:
-    return build(spark, folder)[1]
-
-
-def raw_for(spark: SparkSession, folder: str) -> Raw:
-    return load_raw(spark, folder)
-
-
-def forget(spark: SparkSession | None = None, folder: str | None = None) -> None:
-    """Drop remembered builds (all, or one session and folder)."""
-    with _LOCK:
-        keys = list(_BUILT) if spark is None else [_key(spark, folder or "")]
-        for key in keys:
-            _FILES.pop(key, None)
-            built = _BUILT.pop(key, None)
-            if built is not None:
-                for part in built[1:]:
-                    for _, df in part.items():
-                        df.unpersist()
+from mercato.plans import star as st
+from mercato.plans.calendar import dim_date
+from mercato.sources.raw import RAW_TABLES, read_raw
+
+
+class Tables:
+    """Tables as attributes, each made on first use."""
+
+    def __init__(self, **makers: Callable[[], DataFrame]):
+        self._makers = makers
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._makers:
+            raise AttributeError(name)
+        table = self._makers[name]()
+        setattr(self, name, table)
+        return table
+
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(name, getattr(self, name)) for name in self._makers]
+
+
+def raw_for(spark: SparkSession, folder: str) -> Tables:
+    return Tables(**{table: partial(read_raw, spark, folder, table) for table in RAW_TABLES})
+
+
+def silver_for(spark: SparkSession, folder: str, renumber: bool = True) -> Tables:
+    """The cleaned tables.  Without ``renumber``, lines and payments keep the numbers they came with."""
+    raw = raw_for(spark, folder)
+    return Tables(
+        geolocation=lambda: sv.silver_geolocation(raw.geolocation),
+        category_translation=lambda: sv.silver_category_translation(raw.category_translation),
+        products=lambda: sv.silver_products(raw.products),
+        sellers=lambda: sv.silver_sellers(raw.sellers),
+        customers=lambda: sv.silver_customers(raw.customers),
+        orders=lambda: sv.silver_orders(raw.order_headers),
+        dim_date=lambda: dim_date(spark, CALENDAR_START, CALENDAR_END),
+        order_payments=lambda: (sv.silver_order_payments if renumber else sv.repair_installments)(raw.order_payments),
+        order_reviews=lambda: sv.silver_order_reviews(raw.order_reviews),
+        order_items=lambda: sv.silver_order_items(raw.order_items) if renumber else raw.order_items,
+    )
+
+
+def _star(silver: Tables, assign: Callable, lookup: Callable[[str], DataFrame]) -> Tables:
+    return Tables(
+        dim_date=lambda: silver.dim_date,
+        dim_customer=lambda: st.dim_customer(silver.customers, silver.geolocation, assign),
+        dim_seller=lambda: st.dim_seller(silver.sellers, silver.geolocation, assign),
+        dim_product=lambda: st.dim_product(silver.products, silver.category_translation, assign),
+        dim_geography=lambda: st.dim_geography(silver.geolocation, assign),
+        fact_orders=lambda: st.fact_orders(silver.orders, lookup("customer")),
+        fact_order_items=lambda: st.fact_order_items(silver.order_items, lookup("product"), lookup("seller")),
+        fact_payments=lambda: st.fact_payments(silver.order_payments, silver.orders, lookup("customer")),
+        fact_reviews=lambda: st.fact_reviews(silver.order_reviews, silver.orders, lookup("customer")),
+    )
+
+
+def star_for(spark: SparkSession, folder: str) -> Tables:
+    """The star for reports: its keys are the rows' own ids."""
+    silver = silver_for(spark, folder, renumber=False)
+    return _star(silver, st.own_ids, lambda kind: st.known_ids(getattr(silver, f"{kind}s"), f"{kind}_key"))
+
+
+def numbered_star_for(spark: SparkSession, folder: str) -> Tables:
+    """The star with dense surrogate keys, as it is stored."""
+    star = _star(silver_for(spark, folder), st.number_rows, lambda kind: getattr(star, f"dim_{kind}"))
+    return star

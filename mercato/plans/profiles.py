@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from mercato.functions.aggs import int_avg
 from mercato.operators.quality import RowCheck, as_text, count_row_checks
@@ -226,3 +227,51 @@ def zip_diversity_by_state(raw: Raw) -> DataFrame:
         for t, df, s, z in sources
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def order_freight_totals(raw: Raw) -> DataFrame:
+    """Lines, total freight and largest line freight per order."""
+    return raw.order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("item_count"),
+        F.sum("freight_value").cast("decimal(20,2)").alias("total_freight"),
+        F.max("freight_value").alias("max_item_freight"),
+    )
+
+
+def column_value_profile(raw: Raw) -> DataFrame:
+    """Rows against distinct values of every column, with range and mean of the numeric ones."""
+    parts = []
+    for table, df in raw.items():
+        df = _translation(raw) if table == "category_translation" else df
+        totals, columns = [F.count(F.lit(1)).alias("row_count")], []
+        for f in df.schema.fields:
+            c = F.col(f.name)
+            numbers = [F.min(c), F.max(c), F.try_divide(F.sum(c).cast("double"), F.count(c))] if isinstance(f.dataType, NumericType) else [F.lit(None)] * 3
+            low, high, mean = (x.cast("double").alias(n) for x, n in zip(numbers, ("min_value", "max_value", "mean_value")))
+            totals.append(F.struct(F.count_distinct(c).alias("distinct_count"), low, high, mean).alias(f.name))
+            columns.append(F.struct(F.lit(f.name).alias("column_name"), c.alias("found")))
+        one = df.agg(*totals).select("row_count", F.inline(F.array(*columns)))
+        surplus = F.col("row_count") - F.col("found.distinct_count")
+        parts.append(
+            one.select(
+                F.lit(table).alias("table_name"), "column_name", "row_count", "found.distinct_count", surplus.alias("surplus_count"),
+                "found.min_value", "found.max_value", "found.mean_value",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def value_shape_histogram(raw: Raw) -> DataFrame:
+    """Values of every id, city and state column by length (without trailing spaces) and letter case."""
+    parts = []
+    for table, df in raw.items():
+        named = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name.endswith(("_id", "_city", "_state"))]
+        if named:
+            pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in named])
+            parts.append(df.select(F.lit(table).alias("table_name"), F.inline(pairs)))
+    value = F.col("value")
+    case = F.when(value == F.upper(value), "UPPERCASE").when(value == F.lower(value), "lowercase").otherwise("Mixed Case")
+    values = reduce(DataFrame.unionByName, parts).where(value.isNotNull()).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy("table_name", "column_name", F.length(F.rtrim(value)).alias("value_length"), case.alias("casing_type")).agg(
+        F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_values")
+    )

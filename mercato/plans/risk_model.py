@@ -23,14 +23,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.distance import great_circle_km
 from mercato.plans.common import DELIVERED
 from mercato.plans.silver import Silver
+from mercato.session import ensure_checkpoint_dir
 from mercato.plans.star import Star
 
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 LOW_SCORE = 2
 HOLDOUT_PERCENT = 20
-EARTH_RADIUS_KM = 6371.0
 # L2 penalty: category and state indicators are many and sparse.
 REGULARIZATION = 0.1
 
@@ -52,13 +53,6 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = ["main_category", "customer_state"]
 
 
-def _haversine(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp, dl = p2 - p1, F.radians(lng2) - F.radians(lng1)
-    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
-
-
 def order_features(star: Star, silver: Silver) -> DataFrame:
     """One row per order with the model's features (missing numbers as 0, text as 'unknown')."""
     snapshot = silver.orders.agg(F.max("order_purchase_timestamp")).scalar()
@@ -99,7 +93,7 @@ def order_features(star: Star, silver: Silver) -> DataFrame:
         F.when(F.col("overdue_days") > 0, 1.0).otherwise(0.0).alias("is_overdue"),
         F.coalesce(F.try_divide(F.col("freight_total"), F.col("price_total")), F.lit(0.0)).alias("freight_ratio"),
         F.when(F.upper(F.col("seller_state")) == F.upper(F.col("customer_state")), 1.0).otherwise(0.0).alias("same_state"),
-        F.coalesce(_haversine(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng")), F.lit(0.0)).alias("distance_km"),
+        F.coalesce(great_circle_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng")), F.lit(0.0)).alias("distance_km"),
         F.coalesce(F.col("main_category"), F.lit("unknown")).alias("main_category"),
         F.coalesce(F.col("customer_state"), F.lit("unknown")).alias("customer_state"),
     )
@@ -149,6 +143,9 @@ class RiskModel:
 def train(star: Star, silver: Silver) -> tuple[RiskModel, DataFrame]:
     """Fit on the non-held-out labelled orders; report the held-out area under ROC."""
     feats = order_features(star, silver)
+    # Every step of the fit reads the features again.
+    ensure_checkpoint_dir(feats.sparkSession)
+    feats = feats.checkpoint()
     data = labelled(star, feats)
     train_df = _balanced(data.where(~holdout(data)))
     fitted = pipeline().fit(train_df)

@@ -177,6 +177,14 @@ def silver_orders(orders: DataFrame, estimate_days: int = DEFAULT_ESTIMATE_DAYS)
     return repaired.withColumn("order_estimated_delivery_date", fixed).select(*orders.columns)
 
 
+def repair_installments(payments: DataFrame) -> DataFrame:
+    """Card payments with 0 installments get 1."""
+    inst = F.col("payment_installments")
+    return payments.withColumn(
+        "payment_installments", F.when((F.col("payment_type") == "credit_card") & (inst == 0), F.lit(1)).otherwise(inst)
+    )
+
+
 def silver_order_payments(payments: DataFrame) -> DataFrame:
     """Payments renumbered 1..n per order; card payments with 0 installments get 1."""
     numbered = number_rows(
@@ -185,14 +193,7 @@ def silver_order_payments(payments: DataFrame) -> DataFrame:
         out="_seq",
         group_by=["order_id"],
     )
-    inst = F.col("payment_installments")
-    return numbered.select(
-        "order_id",
-        F.col("_seq").cast("int").alias("payment_sequential"),
-        "payment_type",
-        F.when((F.col("payment_type") == "credit_card") & (inst == 0), F.lit(1)).otherwise(inst).alias("payment_installments"),
-        "payment_value",
-    )
+    return repair_installments(numbered.withColumn("payment_sequential", F.col("_seq").cast("int"))).select(*payments.columns)
 
 
 def review_winner_order() -> list[By]:
@@ -252,13 +253,8 @@ def build_silver(
     raw: Raw,
     calendar_start: dt.date | None = None,
     calendar_end: dt.date | None = None,
-    renumber: bool = True,
 ) -> Silver:
-    """All silver tables as lazy DataFrames; renumbering payments and lines runs eagerly.
-
-    With ``renumber=False`` the payment and line tables are left unset (None), for
-    callers that renumber them separately.
-    """
+    """All silver tables as lazy DataFrames; renumbering payments and lines runs eagerly."""
     from mercato.plans.calendar import dim_date
     from mercato.functions.dates import CALENDAR_END, CALENDAR_START
 
@@ -271,7 +267,7 @@ def build_silver(
         customers=silver_customers(raw.customers),
         orders=silver_orders(raw.order_headers),
         dim_date=dim_date(spark, calendar_start or CALENDAR_START, calendar_end or CALENDAR_END),
-        order_payments=silver_order_payments(raw.order_payments) if renumber else None,
+        order_payments=silver_order_payments(raw.order_payments),
         order_reviews=silver_order_reviews(raw.order_reviews),
-        order_items=silver_order_items(raw.order_items) if renumber else None,
+        order_items=silver_order_items(raw.order_items),
     )

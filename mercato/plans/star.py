@@ -16,6 +16,7 @@ products or sellers.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,25 +39,48 @@ def _zip_points(geolocation: DataFrame, zip_col: str) -> DataFrame:
     )
 
 
-def dim_customer(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
+# What identifies a row of each dimension.
+_OWN_IDS = {
+    "customer_key": "customer_id",
+    "seller_key": "seller_id",
+    "product_key": "product_id",
+    "geography_key": "geolocation_zip_code_prefix",
+}
+
+
+def own_ids(df: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
+    """Use the rows' own ids as keys: enough to join and count by, and no row has to be numbered."""
+    return df.withColumn(key, F.col(_OWN_IDS[key]))
+
+
+def known_ids(df: DataFrame, key: str) -> DataFrame:
+    """The ids present in a dimension, as a lookup for the facts.
+
+    The optimizer sees that no id occurs twice, and leaves the lookup out of every
+    query that doesn't use the key.
+    """
+    return df.select(_OWN_IDS[key]).distinct().withColumn(key, F.col(_OWN_IDS[key]))
+
+
+def dim_customer(customers: DataFrame, geolocation: DataFrame, assign: Callable = number_rows) -> DataFrame:
     """One row per cleaned customer row, keyed in (person, customer id, address) order."""
     order = ["customer_unique_id", "customer_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
-    keyed = number_rows(customers, order, "customer_key")
+    keyed = assign(customers, order, "customer_key")
     return keyed.join(_zip_points(geolocation, "customer_zip_code_prefix"), "customer_zip_code_prefix", "left").select(
         "customer_key", *order[:2], *order[2:], "geolocation_lat", "geolocation_lng"
     )
 
 
-def dim_seller(sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+def dim_seller(sellers: DataFrame, geolocation: DataFrame, assign: Callable = number_rows) -> DataFrame:
     """One row per cleaned seller, keyed in seller id order."""
     order = ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"]
-    keyed = number_rows(sellers, order, "seller_key")
+    keyed = assign(sellers, order, "seller_key")
     return keyed.join(_zip_points(geolocation, "seller_zip_code_prefix"), "seller_zip_code_prefix", "left").select(
         "seller_key", *order, "geolocation_lat", "geolocation_lng"
     )
 
 
-def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame, translation: DataFrame, assign: Callable = number_rows) -> DataFrame:
     """One row per cleaned product with its English category name.
 
     Categories match the translation ignoring trailing spaces.  The translation is
@@ -68,7 +92,7 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
         .groupBy(F.rtrim("product_category_name").alias("_cat"))
         .agg(F.min("product_category_name_english").alias("product_category_name_en"))
     )
-    keyed = number_rows(products, list(products.columns), "product_key")
+    keyed = assign(products, list(products.columns), "product_key")
     joined = keyed.join(names, F.rtrim(keyed["product_category_name"]) == names["_cat"], "left")
     return joined.select(
         "product_key",
@@ -85,9 +109,9 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
 
 
-def dim_geography(geolocation: DataFrame) -> DataFrame:
+def dim_geography(geolocation: DataFrame, assign: Callable = number_rows) -> DataFrame:
     """One row per cleaned zip code, keyed in zip order."""
-    keyed = number_rows(geolocation, ["geolocation_zip_code_prefix"], "geography_key")
+    keyed = assign(geolocation, ["geolocation_zip_code_prefix"], "geography_key")
     return keyed.select(
         "geography_key",
         "geolocation_zip_code_prefix",

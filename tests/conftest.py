@@ -39,10 +39,5 @@ def spark():
 
 
 @pytest.fixture()
-def scratch_dir(spark):
-    folder = tempfile.mkdtemp(prefix="mercato-case-")
-    yield folder
-    # Release the cached star built for this test's small extract.
-    from mercato.plans import catalog
-
-    catalog.forget(spark, folder)
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="mercato-case-")

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato import jobs
-from mercato.plans import catalog
 from mercato.plans.warehouse import current_run, published_table
 from mercato.sources.raw import RAW_TABLES, conform, read_raw
 
@@ -20,8 +19,7 @@ def parts(spark, data_dir, scratch_dir):
         if table == "order_headers":
             rows = rows.where("order_purchase_timestamp < '2019-01-01'")
         rows.repartition(2).write.parquet(f"{folder}/{table}.parquet")
-    yield folder
-    catalog.forget(spark, folder)
+    return folder
 
 
 def _rows(df):
@@ -67,3 +65,22 @@ def test_stored_steps_publish_their_tables(spark, parts):
     assert current_run(spark, root, "bronze") != current_run(spark, root, "silver")
     assert published_table(spark, root, "bronze", "products").count() == read_raw(spark, parts, "products").count()
     assert published_table(spark, root, "silver", "silver_products").count() > 0
+
+
+def test_a_query_opens_only_its_own_tables(spark, data_dir, scratch_dir):
+    read_raw(spark, os.path.join(data_dir, "sf0.001"), "products").write.parquet(f"{scratch_dir}/products.parquet")
+    assert jobs.silver_products(spark, scratch_dir).count() > 0
+
+
+def test_new_orders_find_their_new_customers(spark, parts):
+    before = jobs.star_orphan_counts(spark, parts).first()
+    lines = jobs.business_summary(spark, parts).first()["distinct_orders"]
+    for table in ("order_headers", "customers", "order_items"):
+        some = read_raw(spark, parts, table)
+        for column in ("order_id", "customer_id"):
+            if column in some.columns:
+                some = some.withColumn(column, F.concat(F.lit("later-"), column))
+        spark.createDataFrame(some.toArrow(), some.schema).write.mode("append").parquet(f"{parts}/{table}.parquet")
+    after = jobs.star_orphan_counts(spark, parts).first()
+    assert after["orders_without_customer"] == 2 * before["orders_without_customer"]
+    assert jobs.business_summary(spark, parts).first()["distinct_orders"] == 2 * lines

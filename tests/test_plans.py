@@ -29,10 +29,8 @@ def test_reports_and_measures_run_without_python(spark, data_dir):
         assert not any(node in plan for node in PYTHON_NODES), name
 
 
-def test_filters_and_columns_reach_the_scan(spark, data_dir, scratch_dir):
-    # A private copy, so the plan is not answered from a cached silver table.
-    read_raw(spark, os.path.join(data_dir, "sf0.001"), "order_headers").write.parquet(f"{scratch_dir}/order_headers.parquet")
-    df = silver_orders(read_raw(spark, scratch_dir, "order_headers")).where(F.col("order_status") == "delivered").select("order_id")
+def test_filters_and_columns_reach_the_scan(spark, data_dir):
+    df = silver_orders(read_raw(spark, os.path.join(data_dir, "sf0.001"), "order_headers")).where(F.col("order_status") == "delivered").select("order_id")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)]" in plan
     assert "ReadSchema: struct<order_id:string,order_status:string>" in plan
@@ -40,6 +38,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, scratch_dir):
     assert "order_estimated_delivery_date" not in read_schema and "customer_id" not in read_schema
 
 
+def test_reports_read_only_what_they_use(spark, data_dir):
+    plan = _plan(jobs.monthly_sales(spark, os.path.join(data_dir, "sf0.001")))
+    read = {line.split(": ", 1)[1] for line in plan.splitlines() if line.startswith("ReadSchema: ")}
+    assert read and not any(c in schema for schema in read for c in ("product_id", "seller_id", "geolocation_lat", "customer_city"))
+
+
 def test_shares_over_unbounded_groups_avoid_single_partition_steps(spark, data_dir):
     # Sellers, states and persons grow with the data: their totals come from a
     # scalar subquery (listed separately) or a join, never from a global window
