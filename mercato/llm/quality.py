@@ -5,8 +5,14 @@ stratum (by default the language) on labelled documents: starting from the most
 a cutoff is accepted while an exact binomial test shows that it rejects less than the
 allowed share of good documents, and the strictest accepted one is used.  The tests of one
 rule form a fixed sequence, and the error is divided by the number of strata and rules
-(Bonferroni), so all bounds hold together with the stated confidence.  A stratum
-with too few labels to prove anything keeps the fixed limits only.
+(Bonferroni), so all bounds hold together with the stated confidence.
+
+A stratum with too few labels for a quarter of the allowed share tests all rules as one
+sequence instead: rule after rule, each candidate is judged by what it and the cutoffs accepted before
+reject together, against the whole share.  With four strata about 220 good labels then suffice
+instead of 1,150, but the first candidate that fails ends the sequence for the later rules too.  The number
+of labels alone decides between the two, so the bounds hold either way.  A stratum with fewer
+labels still can prove nothing and keeps the fixed limits only.
 """
 
 from __future__ import annotations
@@ -37,13 +43,15 @@ def _ratio(part: str, whole: str) -> Column:
 
 
 #: Name: score of a document, most lenient cutoff, and step from one candidate cutoff to the next stricter one.
+#: Rules whose strictest cutoff spares most good texts come first, so that a joint sequence gets past them.
 RULES = {
     "symbols": (lambda: _ratio("n_symbols", "word_chars"), 0.5, 0.01),
+    "word_length": (lambda: _ratio("word_chars", "n_words"), 25.0, 0.25),
     "repeated_lines": (lambda: _ratio("n_dup_lines", "n_lines"), 1.0, 0.02),
     "repeated_words": (lambda: _ratio("n_repeat_words", "n_words"), 0.5, 0.01),
-    "word_length": (lambda: _ratio("word_chars", "n_words"), 25.0, 0.25),
 }
 STEPS = 50
+_JOINT = "all"
 
 
 def _twice(doc: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,23 +134,36 @@ def safe_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str, stratum_col
     """
     good = labels.where(F.col("quality") == 1).select(F.col(id_col).alias("__id")).distinct()
     held = counted.where(~base_failed()).join(good, F.col(id_col) == F.col("__id"), "left_semi")
-    held = held.select(
-        F.col(stratum_col).alias("__stratum"),
-        # For each rule the number of candidate cutoffs, from the lenient end, that keep the document.
-        F.explode(F.create_map(*[x for name, (score, top, step) in RULES.items() for x in (
-            F.lit(name), F.greatest(F.lit(0), F.least(F.lit(STEPS), F.floor((F.lit(top) - score()) / step + 1e-9) + 1)).cast("int"))])).alias("rule", "keeps"),
-    )
+    # For each rule the number of candidate cutoffs, from the lenient end, that keep the document.
+    keeps = {
+        name: F.greatest(F.lit(0), F.least(F.lit(STEPS), F.floor((F.lit(top) - score()) / step + 1e-9) + 1)).cast("int")
+        for name, (score, top, step) in RULES.items()
+    }
+    # The same for the joint sequence, which a document leaves at the first rule that rejects it.
+    joint = F.coalesce(*[F.when(n < STEPS, n + i * STEPS) for i, n in enumerate(keeps.values())], F.lit(len(RULES) * STEPS))
+    pairs = [x for name, n in (keeps | {_JOINT: joint}).items() for x in (F.lit(name), n)]
+    held = held.select(F.col(stratum_col).alias("__stratum"), F.explode(F.create_map(*pairs)).alias("rule", "keeps"))
     table = held.groupBy("__stratum", "rule", "keeps").count()
-    strata = table.select("__stratum").distinct().count()
-    share, level = allowed / len(RULES), error / max(1, strata * len(RULES))
+    strata = max(1, table.select("__stratum").distinct().count())
+    share, level = allowed / len(RULES), error / (strata * len(RULES))
+
+    def accepted(rows: pd.DataFrame, steps: int, share: float, level: float) -> int:
+        """How many candidates, from the lenient end, provably reject less than ``share``."""
+        kept = np.bincount(rows["keeps"], weights=rows["count"], minlength=steps + 1).astype(int)
+        rejected = np.cumsum(kept)[:steps]  # by candidate: documents that fewer candidates keep
+        return int(np.argmin(np.append(binomial_tail(rejected, int(rows["count"].sum()), share) <= level, False)))
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        n, name = int(rows["count"].sum()), rows["rule"].iloc[0]
-        kept = np.bincount(rows["keeps"], weights=rows["count"], minlength=STEPS + 1).astype(int)
-        rejected = np.cumsum(kept)[:STEPS]  # by candidate: documents that fewer candidates keep
-        passed = int(np.argmin(np.append(binomial_tail(rejected, n, share) <= level, False)))
-        _, top, step = RULES[name]
-        return pd.DataFrame({"__stratum": rows["__stratum"].iloc[:1], "rule": [name], "cutoff": [top - step * (passed - 1)]})[: passed and 1]
+        name, each = rows["rule"].iloc[0], (1 - share) ** int(rows["count"].sum()) <= level
+        if name != _JOINT:
+            passed = {name: accepted(rows, STEPS, share, level)}
+        else:
+            total = 0 if each else accepted(rows, len(RULES) * STEPS, allowed, error / strata)
+            passed = {rule: min(STEPS, total - i * STEPS) for i, rule in enumerate(RULES)}
+        cutoffs = [(rule, RULES[rule][1] - RULES[rule][2] * (n - 1)) for rule, n in passed.items() if n > 0]
+        out = pd.DataFrame(cutoffs, columns=["rule", "cutoff"])
+        out.insert(0, "__stratum", pd.Series([rows["__stratum"].iloc[0]] * len(out), dtype=rows["__stratum"].dtype))
+        return out
 
     kind = counted.schema[stratum_col].dataType.simpleString()
     cutoffs = table.groupBy("__stratum", "rule").applyInPandas(choose, f"__stratum {kind}, rule string, cutoff double")
@@ -150,7 +171,7 @@ def safe_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str, stratum_col
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame, stratum_col: str, verdict: str = "kept") -> DataFrame:
-    """Add the verdict.  ``cutoffs`` has one row per stratum with over a thousand labels, so it is broadcast."""
+    """Add the verdict.  ``cutoffs`` has one row per stratum with some two hundred labels or more, so it is broadcast."""
     fine = ~base_failed()
     for name, (score, _, _) in RULES.items():
         fine = fine & F.coalesce(score() <= F.col("__cutoffs")[name], F.lit(True))
