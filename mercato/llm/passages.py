@@ -96,9 +96,13 @@ def _windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
     return marked.mapInArrow(cut, f"value long, id {kind}, version int, start int, open boolean")
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Rows (id, version, start, windows): stretches of windows that also start elsewhere.  ``docs`` is from ``keyed``."""
-    blocks = stored(_blocks(docs, window), "parsed-blocks")
+def repeated_windows(docs: DataFrame, window: int, anchors: DataFrame | None = None) -> DataFrame:
+    """Rows (id, version, start, windows): stretches of windows that also start elsewhere.
+
+    ``docs`` is from ``keyed``.  With ``anchors`` (one column, anchor) only windows with one of these anchors count.
+    """
+    blocks = _blocks(docs, window)
+    blocks = stored(blocks if anchors is None else blocks.join(anchors, "anchor", "left_semi"), "parsed-blocks")
     # A looped block has its anchor twice, so it may hold the same window twice.
     often = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("looped").alias("any")).where("n > 1 or any").select("anchor")
     shared = stored(blocks.join(often, "anchor"), "shared-blocks")

@@ -5,6 +5,9 @@ content-selected anchors are kept; any passage of ``window`` words holds an anch
 same one in every copy.  Suffixes whose first words occur once are dropped.  The others are
 sorted across the cluster, each is compared with its neighbours, and matches are extended to the
 right and to the left.  What reaches ``window`` words is a repeated passage.
+
+Copies can be sorted far apart if many texts share the words after an anchor.  So an anchor with more
+places than the neighbours cover is left out of the suffix array, and the windows around it are compared by hash.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.anchors import stretches
-from mercato.llm.passages import keyed, mark_arrays, of_document, per_document
+from mercato.llm.passages import keyed, mark_arrays, of_document, per_document, repeated_windows
 from mercato.llm.tables import stored
 from mercato.llm.words import Words, pieces
 
@@ -142,19 +145,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Columns: id, ``passages`` (first word and end of each, merged where they meet) and ``n_words`` in them.
     Words are compared as they stand.  NULL, empty and short texts have no passages; a repeated row is a second copy.
-    A suffix is compared with four neighbours on each side, which can miss a passage whose copies
-    are all separated by texts that share only its end.
     """
     docs = keyed(docs, id_col, text_col)
     kind = docs.schema["id"].dataType.simpleString()
     anchors = stored(_anchors(docs, window), "anchors")
-    often = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    suffixes = _suffixes(docs, anchors.join(often, "anchor"), window)
+    places = anchors.groupBy("anchor").count()
+    # So few places that each suffix of an anchor is compared with all others.
+    few = places.where(F.col("count").between(2, NEIGHBOURS + 1)).select("anchor")
+    crowded = places.where(F.col("count") > NEIGHBOURS + 1).select("anchor")
+    suffixes = _suffixes(docs, anchors.join(few, "anchor"), window)
     found = stored(_neighbours(suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER), window), "passages")
     # A few suffixes per partition: those whose neighbours lie in another partition.
     edges = found.where("start is null").select(*_ORDER, "id", "version", "place").distinct()
     across = _neighbours(edges.coalesce(1).sortWithinPartitions(*_ORDER), window)
-    spans = found.unionByName(across).where("start is not null")
+    hashed = repeated_windows(docs, window, crowded).select("id", "version", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
+    spans = found.unionByName(across).where("start is not null").select("id", "version", "start", "end").unionByName(hashed)
     merged = per_document(spans, ["start", "end"]).withColumn("marks", F.array_sort("marks"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

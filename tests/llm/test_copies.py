@@ -1,6 +1,7 @@
 """Exact copies, near copies and repeated passages against plain versions."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -92,6 +93,19 @@ def test_repeated_passages(docs):
     assert found == expected
 
 
+def test_passages_with_a_widely_shared_end(spark):
+    """Copies are found although many other texts share their last words and are sorted between them."""
+    rng = random.Random(3)
+    make = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for _ in range(12):
+        passage = make(52)
+        rows += [passage + make(60) for _ in range(2)] + [make(40) + passage[-20:] + make(60) for _ in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: r["n_words"] for r in repeated_passages(docs).collect()}
+    assert found == {i: 52 for i in range(len(rows)) if i % 152 < 2}
+
+
 def test_empty_tables(empty):
     for job in (exact_copies, near_copies, remove_repeats, repeated_passages, without_copies, without_near_copies):
         assert job(empty).count() == 0
