@@ -6,15 +6,15 @@ before slot ceil((k + 1) / w); the released block with the earliest deadline goe
 With one block a slot this meets every deadline, so at every point of the order a
 source is less than one block away from its target.
 
-Weights are rounded to whole shares of a period.  The schedule repeats after each
-period, so only one period per phase is worked out, and the slot of any block follows by
-arithmetic.  When a source is used up, a new phase shares its slots among the others; no
-document is dropped or repeated.
+The schedule is worked out for every block, so no rounding of weights adds up over a long
+order.  That takes one number per block, a small part of the data.  When a source is used
+up, a new phase shares its slots among the others; no document is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -24,43 +24,46 @@ from pyspark.sql import functions as F
 from mercato.llm.ranking import running_totals, shuffled
 
 MAX_SOURCES = 1000
+PRECISION = 1 << 50
+_ROW = 1000
 
 
-def period(shares: list[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks within one period of sum(shares) slots."""
+def period(shares: list[int], blocks: list[int] | None = None) -> list[list[int]]:
+    """For each source, the slots of its blocks within one period of sum(shares) slots.
+
+    With ``blocks``, the schedule ends as soon as one source has placed that many.
+    """
     length, slots = sum(shares), [[] for _ in shares]
-    releases = sorted((k * length // n, -(-(k + 1) * length // n), s) for s, n in enumerate(shares) for k in range(n))
+    later = [(0, s) for s, n in enumerate(shares) if n]
     ready: list[tuple[int, int]] = []
-    at = 0
     for slot in range(length):
-        while at < length and releases[at][0] <= slot:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
-        slots[heapq.heappop(ready)[1]].append(slot)
+        while later and later[0][0] <= slot:
+            s = heapq.heappop(later)[1]
+            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * length // shares[s]), s))
+        s = heapq.heappop(ready)[1]
+        slots[s].append(slot)
+        k = len(slots[s])
+        if blocks and k == blocks[s]:
+            break
+        heapq.heappush(later, (k * length // shares[s], s))
     return slots
 
 
-def whole_shares(weights: list[float], length: int) -> list[int]:
-    """Weights as whole numbers, at least 1 each, that add up to about ``length``."""
-    total = sum(weights)
-    return [max(1, round(Fraction(w) / Fraction(total) * length)) for w in weights]
-
-
-def phases(blocks: list[int], weights: list[float], length: int) -> list[tuple[int, int, int, int, int, int, list[int]]]:
-    """Rows (source, first block, end block, first slot, period length, share, slots) until all blocks are placed."""
-    left, done, start, out = dict(enumerate(blocks)), [0] * len(blocks), 0, []
-    left = {s: n for s, n in left.items() if n}
-    while left:
-        active = list(left)
-        shares = whole_shares([weights[s] for s in active], length)
-        slots, rounds = period(shares), min(-(-left[s] // n) for s, n in zip(active, shares))
-        for s, n, own in zip(active, shares, slots):
-            used = min(left[s], rounds * n)
-            out.append((s, done[s], done[s] + used, start, sum(shares), n, own))
-            done[s] += used
-            left[s] -= used
-        left = {s: n for s, n in left.items() if n}
-        start += rounds * sum(shares)
+def whole_shares(weights: list[float]) -> list[int]:
+    """Weights as whole numbers, at least 1 each, so fine that rounding moves no block."""
+    total = Fraction(sum(weights)) or 1
+    return [max(1, round(Fraction(w) / total * PRECISION)) for w in weights]
+
+
+def block_slots(blocks: list[int], weights: list[float]) -> list[array]:
+    """For each source, the slot of each of its blocks."""
+    out, start = [array("q") for _ in blocks], 0
+    while active := [s for s, n in enumerate(blocks) if len(out[s]) < n]:
+        left = [blocks[s] - len(out[s]) for s in active]
+        placed = period(whole_shares([weights[s] for s in active]), left)
+        for s, own in zip(active, placed):
+            out[s].extend(start + slot for slot in own)
+        start += sum(map(len, placed))
     return out
 
 
@@ -73,7 +76,6 @@ def mix_sources(
     block_size: int = 1 << 16,
     smoothing: float = 0.7,
     seed: int = 0,
-    period_slots: int = 1000,
     slot: str = "mix_slot",
     offset: str = "mix_offset",
 ) -> DataFrame:
@@ -95,21 +97,19 @@ def mix_sources(
         target = [float(weights.get(r["s"], min(weights.values()))) for r in totals]
     else:
         target = [float(r["n"]) ** smoothing for r in totals]
-    plan = phases([-(-r["n"] // block_size) for r in totals], target, max(period_slots, 10 * len(totals)))
+    plan = block_slots([-(-r["n"] // block_size) for r in totals], target)
     kind = docs.schema[source_col].dataType.simpleString()
     table = docs.sparkSession.createDataFrame(
-        [(totals[s]["s"], *rest) for s, *rest in plan],
-        f"__s {kind}, __first long, __end long, __start long, __length long, __share long, __slots array<int>",
+        [(r["s"], i // _ROW, own[i : i + _ROW].tolist()) for r, own in zip(totals, plan) for i in range(0, len(own), _ROW)],
+        f"__s {kind}, __row long, __slots array<long>",
     )
     docs = running_totals(docs, "__key", [id_col, "__size"], F.col("__size"), [source_col], "__mix")
-    block = F.expr(f"__mix_before div {block_size}L")
-    docs = docs.withColumn("__block", block)
-    here = docs[source_col].eqNullSafe(F.col("__s")) & (F.col("__block") >= F.col("__first")) & (F.col("__block") < F.col("__end"))
-    k = F.col("__block") - F.col("__first")
-    # One row per source and phase: at most MAX_SOURCES squared, usually a few dozen.
+    docs = docs.withColumn("__block", F.expr(f"__mix_before div {block_size}L"))
+    here = docs[source_col].eqNullSafe(F.col("__s")) & (F.expr(f"__block div {_ROW}L") == F.col("__row"))
+    # Eight bytes for each block of documents.
     return (
         docs.join(F.broadcast(table), here)
-        .withColumn(slot, F.expr("__start + (__block - __first) div __share * __length") + F.get("__slots", (k % F.col("__share")).cast("int")))
+        .withColumn(slot, F.get("__slots", (F.col("__block") % _ROW).cast("int")))
         .withColumn(offset, F.col("__mix_before"))
         .drop("__key", "__size", "__block", "__mix_before", "__mix_total", *table.columns)
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from mercato.llm.mixing import in_mixed_order, mix_sources, period
+from mercato.llm.mixing import block_slots, in_mixed_order, mix_sources, period
 from mercato.llm.packing import choose_cuts, default_tokenizer, pack_documents
 from mercato.llm.sharding import stratified_shards
 
@@ -29,6 +29,15 @@ def test_schedule_stays_within_one_block():
         assert all(abs(d - n * (slot + 1) / sum(shares)) < 1 for d, n in zip(done, shares))
 
 
+def test_small_weights_hold_over_a_long_order():
+    weights = [0.7, 0.2992, 0.0006, 0.0002]
+    slots = block_slots([100_000, 40_000, 900, 900], weights)
+    assert sorted(x for own in slots for x in own) == list(range(141_800))
+    for own, w in zip(slots, weights):
+        before = np.searchsorted(own, np.arange(1, 100_001))
+        assert np.abs(before - w * np.arange(1, 100_001)).max() < 1
+
+
 def test_mixture(spark, docs):
     rows = [(i, "big" if i % 10 else "small", 1) for i in range(5000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, n long")
