@@ -8,6 +8,7 @@ documents are written as Parquet and read back, so a failure repeats one stage a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.llm.exact_copies import without_copies
 from mercato.llm.mixing import in_mixed_order
@@ -38,8 +39,13 @@ def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents, in that order, into sequences of 1,024 tokens."""
-    return pack_documents(docs, default_tokenizer())
+    """Pack the documents, in that order, into sequences of 1,024 tokens.
+
+    Spark deals files to tasks by size, so the order in which the documents were written is restored first.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    written = [F.length(part), part, F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return pack_documents(docs.orderBy(*written), default_tokenizer())
 
 
 STAGES = [
