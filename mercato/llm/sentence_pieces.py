@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _NEVER = float("inf")
-_CACHED_UNITS, _CACHED_LENGTH = 1 << 19, 48
+_CACHED_UNITS, _CACHED_LENGTH = 1 << 18, 48
 
 
 def default_model() -> str:
@@ -103,20 +104,20 @@ class PieceCodec:
                 at, left = at - len(token), out[-1] if out else ""
         return out
 
-    def _unit(self, unit: str) -> list[int]:
-        ids, byte, out = self.id, self.byte, []
+    def _unit(self, unit: str) -> bytes:
+        """The ids of a unit as 32-bit integers, the shortest form to keep many of."""
+        ids, byte, out = self.id, self.byte, array("i")
         for token in self.tokenize(unit):
             if token in ids:
                 out.append(ids[token])
             else:
-                out += [byte[b] for b in token.encode()]
-        return out
+                out.extend([byte[b] for b in token.encode()])
+        return out.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        out: list[int] = []
-        for unit in self.units.findall(self.model.normalize(text)):
-            out += self.known(unit) if len(unit) <= _CACHED_LENGTH else self._unit(unit)
-        return np.array(out, np.int32)
+        known, new = self.known, self._unit
+        units = self.units.findall(self.model.normalize(text))
+        return np.frombuffer(b"".join([known(u) if len(u) <= _CACHED_LENGTH else new(u) for u in units]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids that ``encode`` gave; the space that stands before every text is left out."""
@@ -142,6 +143,9 @@ def encode_pieces(text: Column, model_file: str) -> Column:
             ids = [codec.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, ids)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            # Workers wait for their next task; what they keep is lost to the executor.
+            del ids
+            pa.default_memory_pool().release_unused()
 
     return encode(text)
 
