@@ -14,7 +14,7 @@ from mercato.llm.packing import default_tokenizer, pack_documents
 from mercato.llm.passages import remove_repeats
 from mercato.llm.quality import base_failed, judge, safe_cutoffs, with_counts
 from mercato.llm.secrets import scan_secrets
-from mercato.llm.sentence_pieces import decode_pieces, default_model, encode_pieces
+from mercato.llm.sentence_pieces import default_model, encode_and_decode
 from mercato.llm.sharding import stratified_shards
 from mercato.llm.site_lines import drop_site_lines, html_lines, url_host
 from mercato.llm.suffixes import repeated_passages
@@ -98,10 +98,10 @@ def site_boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids_and_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece tokens, and the text that they decode to, as digests."""
-    ids = _table(spark, folder, "documents").select("doc_id", encode_pieces(F.col("text"), default_model()).alias("ids"))
-    return ids.select(
+    docs = _table(spark, folder, "documents").select("doc_id", encode_and_decode(F.col("text"), default_model()).alias("done"))
+    return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), default_model()), 256).alias("decoded_sha256"),
+        F.size("done.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("done.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("done.text", 256).alias("decoded_sha256"),
     )

@@ -56,7 +56,7 @@ class PieceCodec:
                 self.surface[i] = " ⁇ ".encode()
         self.tokens = ahocorasick.Automaton()
         for piece in self.id:
-            self.tokens.add_word(piece, (len(piece) - 1, piece))
+            self.tokens.add_word(piece[::-1], piece)
         self.tokens.make_automaton()
         beginnings = {piece: [piece[:n] for n in range(len(piece) - 1, 0, -1)] for piece in self.id if len(piece) > 1}
         self.shorter = {piece: next((b for b in shorter if b in self.id), piece[0]) for piece, shorter in beginnings.items()}
@@ -85,17 +85,17 @@ class PieceCodec:
 
     def tokenize(self, text: str) -> list[str]:
         """The tokens of a text without merging it; characters that no token covers stand alone."""
-        longest = [*text, ""]
-        for end, (back, token) in self.tokens.iter(text):
-            longest[end - back] = token
+        # Read backwards, all tokens that start at a place are found there at once, the longest first.
+        longest = dict(reversed([*self.tokens.iter(text[::-1])]))
         failed = bytearray(len(text) // 8 + 1)
         out: list[str] = []
-        at, left, token, size, fits, shorter = 0, "", longest[0], len(text), self.fits, self.shorter
-        while at < size:
+        at, left, last, fits, shorter = 0, "", len(text) - 1, self.fits, self.shorter
+        token = longest.get(last, text[:1])
+        while at <= last:
             end = at + len(token)
             if not failed[end >> 3] >> (end & 7) & 1 and fits(left, token):
                 out.append(token)
-                at, left, token = end, token, longest[end]
+                at, left, token = end, token, longest.get(last - end) or text[end : end + 1]
             elif token in shorter:
                 token = shorter[token]
             else:
@@ -115,9 +115,10 @@ class PieceCodec:
         return out.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        known, new = self.known, self._unit
         units = self.units.findall(self.model.normalize(text))
-        return np.frombuffer(b"".join([known(u) if len(u) <= _CACHED_LENGTH else new(u) for u in units]), np.int32)
+        short = max(map(len, units), default=0) <= _CACHED_LENGTH
+        ids = map(self.known, units) if short else (self.known(u) if len(u) <= _CACHED_LENGTH else self._unit(u) for u in units)
+        return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids that ``encode`` gave; the space that stands before every text is left out."""
@@ -130,6 +131,11 @@ def codec_for(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 def encode_pieces(text: Column, model_file: str) -> Column:
     """Token ids of each text, without begin or end ids; a NULL or empty text has none.
 
@@ -140,12 +146,7 @@ def encode_pieces(text: Column, model_file: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(model_file)
         for texts in batches:
-            ids = [codec.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, ids)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-            # Workers wait for their next task; what they keep is lost to the executor.
-            del ids
-            pa.default_memory_pool().release_unused()
+            yield _lists([codec.encode(t.as_py() or "") for t in texts])
 
     return encode(text)
 
@@ -160,3 +161,20 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
             yield pa.array([codec.decode(r.as_py() or []) for r in rows], pa.string())
 
     return decode(ids)
+
+
+def encode_and_decode(text: Column, model_file: str) -> Column:
+    """Token ids of each text and the text that they decode to, in one pass: a struct of ``ids`` and ``text``."""
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_for(model_file)
+        for texts in batches:
+            ids = [codec.encode(t.as_py() or "") for t in texts]
+            back = pa.array([codec.decode(x.tolist()) for x in ids], pa.string())
+            yield pa.StructArray.from_arrays([_lists(ids), back], ["ids", "text"])
+            # Workers wait for their next task; what they keep is lost to the executor.
+            del texts, ids, back
+            pa.default_memory_pool().release_unused()
+
+    return both(text)
