@@ -361,6 +361,11 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _staged(spark, folder, "bronze")
 
 
+def csv_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the folder's ``<table>.csv`` exports into bronze, setting misfit records aside; records per table."""
+    return warehouse.csv_bronze_ingest(spark, folder, warehouse_folder(spark, folder))
+
+
 def silver_load(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, then rebuild the ten silver tables; one audit row per load."""
     return _staged(spark, folder, "silver")

@@ -34,10 +34,12 @@ from mercato.functions.dates import CALENDAR_END, CALENDAR_START
 from mercato.plans import calendar as cal
 from mercato.plans import silver as sv
 from mercato.plans import star as st
+from mercato.sources.exports import read_export
 from mercato.sources.raw import RAW_TABLES, Raw
 
 AUDIT_SCHEMA = "table_name string, row_count bigint, status string, seconds double"
 COUNT_SCHEMA = "table_name string, row_count bigint"
+INGEST_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
 LAYER_SCHEMA = "layer string, table_name string, row_count bigint"
 
 SILVER_ORDER = (
@@ -135,6 +137,25 @@ def bronze_ingest(raw: Raw, run: Run) -> DataFrame:
     return _rows_df(spark, rows, COUNT_SCHEMA)
 
 
+def csv_bronze_ingest(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load ``{folder}/<table>.csv`` for the nine raw tables into a new, published bronze layer.
+
+    Records that don't fit their declared types go to the ``rejected`` layer with their original text; nothing is
+    rounded, cut or dropped.  Returns the records read, loaded and rejected per table.  The files are parsed once for each of
+    the two layers.
+    """
+    run = new_run(root)
+    writes = []
+    for table in RAW_TABLES:
+        fitting, others = read_export(spark, f"{folder.rstrip('/')}/{table}.csv", table)
+        writes += [(table, fitting, run.path("bronze", table), None), (table, others, run.path("rejected", table), None)]
+    counts = _write_all(spark, writes)
+    layers = [(layer, name, n) for (name, n), layer in zip(counts, ("bronze", "rejected") * len(RAW_TABLES))]
+    publish(spark, run, _rows_df(spark, layers, LAYER_SCHEMA))
+    pairs = zip(counts[::2], counts[1::2])
+    return _rows_df(spark, [(name, loaded + rejected, loaded, rejected) for (name, loaded), (_, rejected) in pairs], INGEST_SCHEMA)
+
+
 def read_layer(spark: SparkSession, run: Run, layer: str, table: str) -> DataFrame:
     return spark.read.parquet(run.path(layer, table))
 
@@ -294,6 +315,14 @@ def current_run(spark: SparkSession, root: str, layer: str | None = None) -> Run
     return Run(root, latest["r"]) if latest["r"] else None
 
 
+def current_runs(spark: SparkSession, root: str) -> dict[str, Run]:
+    """The newest published run of every layer under ``root``."""
+    if current_run(spark, root) is None:
+        return {}
+    latest = spark.read.parquet(Run(root, "").manifest).groupBy("layer").agg(F.max_by("run_id", "published_at").alias("run_id"))
+    return {row["layer"]: Run(root, row["run_id"]) for row in latest.collect()}
+
+
 def published_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
     """Read a table of the newest published run that holds its layer."""
     run = current_run(spark, root, layer)
