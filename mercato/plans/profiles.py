@@ -107,15 +107,18 @@ def _translation(raw: Raw) -> DataFrame:
     return raw.category_translation.where(~F.col("column1").eqNullSafe(F.lit("product_category_name")))
 
 
-def text_pattern_violations(raw: Raw) -> DataFrame:
-    """Lengths, character sets, formats, padding and case of identifier and label text."""
-    tables = {name: df for name, df in raw.items()}
-    tables["category_translation"] = _translation(raw)
+def text_pattern_checks() -> dict[str, list[RowCheck]]:
+    """The text rules as checks per raw table."""
     by_table: dict[str, list[RowCheck]] = {}
     for t, c, rule, kind, arg in TEXT_RULES:
-        text = F.col(c).cast("string")
-        by_table.setdefault(t, []).append(RowCheck(c, rule, _rule(text, kind, arg)))
-    parts = [count_row_checks(tables[t], checks, t) for t, checks in by_table.items()]
+        by_table.setdefault(t, []).append(RowCheck(c, rule, _rule(F.col(c).cast("string"), kind, arg)))
+    return by_table
+
+
+def text_pattern_violations(raw: Raw) -> DataFrame:
+    """Lengths, character sets, formats, padding and case of identifier and label text."""
+    tables = dict(raw.items()) | {"category_translation": _translation(raw)}
+    parts = [count_row_checks(tables[t], checks, t) for t, checks in text_pattern_checks().items()]
     return reduce(DataFrame.unionByName, parts).select("table_name", "column_name", F.col("check").alias("rule"), "violations")
 
 

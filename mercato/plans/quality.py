@@ -7,7 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from mercato.functions.text import is_blank
 from mercato.operators.numbering import number_rows
 from mercato.operators.quality import (
     RowCheck,
@@ -18,7 +20,8 @@ from mercato.operators.quality import (
     outside,
     repeated_keys,
 )
-from mercato.plans.silver import DECIMAL_TEXT, Silver, silver_category_translation, silver_geolocation
+from mercato.plans.profiles import price_spread_by_product, text_pattern_checks
+from mercato.plans.silver import Silver, readable_number, silver_category_translation, silver_geolocation
 from mercato.plans.star import Star
 from mercato.sources.raw import Raw
 
@@ -125,35 +128,32 @@ def _as_of(as_of: dt.datetime | None) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
-def event_time_violations(raw: Raw, as_of: dt.datetime | None = None) -> DataFrame:
-    """Events recorded out of order, dates outside the plausible window or in the future."""
-    now = _as_of(as_of)
-    order_checks = [RowCheck(later, f"{later}<{earlier}", F.col(later) < F.col(earlier)) for earlier, later in ORDER_TIME_PAIRS]
-    order_checks += [RowCheck(c, f"{c}>as_of", F.col(c) > now) for c in ORDER_TIMES]
+def event_time_checks(now: Column) -> dict[str, list[RowCheck]]:
+    """Events recorded out of order, dates outside the plausible window or in the future, per raw table."""
+    orders = [RowCheck(later, f"{later}<{earlier}", F.col(later) < F.col(earlier)) for earlier, later in ORDER_TIME_PAIRS]
+    orders += [RowCheck(c, f"{c}>as_of", F.col(c) > now) for c in ORDER_TIMES]
     created = F.col("review_creation_date")
-    review_checks = [
+    reviews = [
         RowCheck("review_answer_timestamp", "review_answer_timestamp<review_creation_date", F.col("review_answer_timestamp") < created),
         RowCheck("review_creation_date", "review_creation_date_window", (created < F.lit(REVIEW_WINDOW_START)) | (created > now)),
     ]
-    lo, hi = SHIPPING_YEARS
-    item_checks = [
-        RowCheck("shipping_limit_date", "shipping_limit_date_window", ~F.year("shipping_limit_date").between(lo, hi)),
-    ]
+    items = [RowCheck("shipping_limit_date", "shipping_limit_date_window", ~F.year("shipping_limit_date").between(*SHIPPING_YEARS))]
+    return {"order_headers": orders, "order_reviews": reviews, "order_items": items}
+
+
+def _early_shipping_limits(raw: Raw) -> DataFrame:
+    """Lines whose shipping limit precedes the order's purchase."""
     paired = raw.order_items.select("order_id", "shipping_limit_date").join(
         raw.order_headers.select("order_id", "order_purchase_timestamp"), "order_id"
     )
-    cross = count_row_checks(
-        paired,
-        [RowCheck("shipping_limit_date", "shipping_limit_date<order_purchase_timestamp", F.col("shipping_limit_date") < F.col("order_purchase_timestamp"))],
-        "order_items",
-    )
-    parts = [
-        count_row_checks(raw.order_headers, order_checks, "order_headers"),
-        count_row_checks(raw.order_reviews, review_checks, "order_reviews"),
-        count_row_checks(raw.order_items, item_checks, "order_items"),
-        cross,
-    ]
-    return _union(parts).select("table_name", F.col("check").alias("rule"), "violations")
+    early = F.col("shipping_limit_date") < F.col("order_purchase_timestamp")
+    return count_row_checks(paired, [RowCheck("shipping_limit_date", "shipping_limit_date<order_purchase_timestamp", early)], "order_items")
+
+
+def event_time_violations(raw: Raw, as_of: dt.datetime | None = None) -> DataFrame:
+    """Events recorded out of order, dates outside the plausible window or in the future."""
+    parts = [count_row_checks(getattr(raw, t), checks, t) for t, checks in event_time_checks(_as_of(as_of)).items()]
+    return _union([*parts, _early_shipping_limits(raw)]).select("table_name", F.col("check").alias("rule"), "violations")
 
 
 def _sequence_checks(df: DataFrame, number: str, table: str, with_position: bool) -> list[DataFrame]:
@@ -190,61 +190,74 @@ def sequence_violations(raw: Raw) -> DataFrame:
     return _union(parts)
 
 
-def payment_rule_violations(raw: Raw) -> DataFrame:
-    """Installment rules, non-positive order totals, zero and negative payment values."""
-    p = raw.order_payments
+def payment_checks() -> list[RowCheck]:
+    """Installment rules, zero and negative payment values."""
     t, n, v = F.col("payment_type"), F.col("payment_installments"), F.col("payment_value")
-    checks = [
+    return [
         RowCheck("payment_installments", "debit_installments", (t == "debit_card") & (n != 1)),
         RowCheck("payment_installments", "credit_installments", (t == "credit_card") & (n < 1)),
         RowCheck("payment_installments", "single_installment", t.isin("boleto", "voucher") & (n > 1)),
         RowCheck("payment_value", "zero_value", v == 0),
         RowCheck("payment_value", "negative_value", v < 0),
     ]
-    rows = count_row_checks(p, checks, "order_payments").select(F.col("check").alias("rule"), "violations")
-    totals = p.groupBy("order_id").agg(F.sum("payment_value").alias("_t"))
-    nonpositive = totals.agg(F.count_if(F.col("_t") <= 0).cast("long").alias("violations")).select(
-        F.lit("nonpositive_total").alias("rule"), "violations"
-    )
-    return rows.unionByName(nonpositive)
 
 
-def geolocation_coordinate_checks(raw: Raw, z: float = 3.0) -> DataFrame:
-    """Unreadable, out-of-range and outlying coordinates among zip-code points."""
-    g = raw.geolocation
-    lat_t, lng_t = F.col("geolocation_lat"), F.col("geolocation_lng")
-    lat = F.when(lat_t.rlike(DECIMAL_TEXT), lat_t.try_cast("double"))
-    lng = F.when(lng_t.rlike(DECIMAL_TEXT), lng_t.try_cast("double"))
-    pts = g.select(lat_t.alias("lat_t"), lng_t.alias("lng_t"), lat.alias("lat"), lng.alias("lng"))
-    stats = pts.agg(F.avg("lat").alias("m"), F.stddev_samp("lat").alias("s"))
+def _nonpositive_totals(payments: DataFrame) -> DataFrame:
+    """The number of orders whose payments add up to zero or less."""
+    totals = payments.groupBy("order_id").agg(F.sum("payment_value").alias("_t"))
+    return totals.agg(F.count_if(F.col("_t") <= 0).cast("long").alias("violations"))
+
+
+def payment_rule_violations(raw: Raw) -> DataFrame:
+    """Installment rules, non-positive order totals, zero and negative payment values."""
+    rows = count_row_checks(raw.order_payments, payment_checks(), "order_payments").select(F.col("check").alias("rule"), "violations")
+    return rows.unionByName(_nonpositive_totals(raw.order_payments).select(F.lit("nonpositive_total").alias("rule"), "violations"))
+
+
+def coordinate_checks(points: DataFrame, z: float = 3.0) -> list[RowCheck]:
+    """Unreadable, out-of-range and outlying coordinates, for rows of ``points``."""
+    lat_text, lng_text = F.col("geolocation_lat"), F.col("geolocation_lng")
+    lat, lng = readable_number(lat_text), readable_number(lng_text)
+    stats = points.agg(F.avg(lat).alias("m"), F.stddev_samp(lat).alias("s"))
     mean, sd = stats.select("m").scalar(), stats.select("s").scalar()
-    checks = [
-        RowCheck("geolocation_lat", "lat_unreadable", F.col("lat_t").isNotNull() & F.col("lat").isNull()),
-        RowCheck("geolocation_lng", "lng_unreadable", F.col("lng_t").isNotNull() & F.col("lng").isNull()),
-        RowCheck("geolocation_lat", "lat_out_of_range", F.abs("lat") > 90),
-        RowCheck("geolocation_lng", "lng_out_of_range", F.abs("lng") > 180),
-        RowCheck("geolocation_lat", "lat_outlier", F.abs(F.col("lat") - mean) > F.lit(z) * sd),
+    return [
+        RowCheck("geolocation_lat", "lat_unreadable", lat_text.isNotNull() & lat.isNull()),
+        RowCheck("geolocation_lng", "lng_unreadable", lng_text.isNotNull() & lng.isNull()),
+        RowCheck("geolocation_lat", "lat_out_of_range", F.abs(lat) > 90),
+        RowCheck("geolocation_lng", "lng_out_of_range", F.abs(lng) > 180),
+        RowCheck("geolocation_lat", "lat_outlier", F.abs(lat - mean) > F.lit(z) * sd),
     ]
-    return count_row_checks(pts, checks, "geolocation").select(F.col("check").alias("rule"), "violations")
+
+
+def geolocation_coordinate_checks(raw: Raw, z: float = 3.0) -> DataFrame:
+    """Unreadable, out-of-range and outlying coordinates among zip-code points."""
+    return count_row_checks(raw.geolocation, coordinate_checks(raw.geolocation, z), "geolocation").select(F.col("check").alias("rule"), "violations")
+
+
+#: Columns that should decide another one: (table, key, value).
+DEPENDENCIES = (
+    ("geolocation", "geolocation_zip_code_prefix", "geolocation_state"),
+    ("geolocation", "geolocation_zip_code_prefix", "geolocation_city"),
+    ("customers", "customer_zip_code_prefix", "customer_state"),
+    ("customers", "customer_zip_code_prefix", "customer_city"),
+    ("customers", "customer_city", "customer_state"),
+    ("customers", "customer_unique_id", "customer_id"),
+    ("sellers", "seller_zip_code_prefix", "seller_city"),
+    ("category_translation", "column1", "column2"),
+    ("category_translation", "column2", "column1"),
+)
+
+
+def _dependencies(raw: Raw) -> list[tuple[str, str, str, DataFrame]]:
+    is_header = (F.col("column1") == HEADER_CATEGORY) & (F.col("column2") == "product_category_name_english")
+    translation = raw.category_translation.where(~is_header.eqNullSafe(F.lit(True)))
+    tables = {t: translation if t == "category_translation" else getattr(raw, t) for t, _, _ in DEPENDENCIES}
+    return [(t, k, v, _dependency_conflicts(tables[t], k, v, t)) for t, k, v in DEPENDENCIES]
 
 
 def dependency_conflicts(raw: Raw) -> DataFrame:
     """Keys mapped to more than one value (values compared trimmed and lower-cased)."""
-    translation = raw.category_translation.where(
-        ~((F.col("column1") == HEADER_CATEGORY) & (F.col("column2") == "product_category_name_english")).eqNullSafe(F.lit(True))
-    )
-    pairs = [
-        (raw.geolocation, "geolocation", "geolocation_zip_code_prefix", "geolocation_state"),
-        (raw.geolocation, "geolocation", "geolocation_zip_code_prefix", "geolocation_city"),
-        (raw.customers, "customers", "customer_zip_code_prefix", "customer_state"),
-        (raw.customers, "customers", "customer_zip_code_prefix", "customer_city"),
-        (raw.customers, "customers", "customer_city", "customer_state"),
-        (raw.customers, "customers", "customer_unique_id", "customer_id"),
-        (raw.sellers, "sellers", "seller_zip_code_prefix", "seller_city"),
-        (translation, "category_translation", "column1", "column2"),
-        (translation, "category_translation", "column2", "column1"),
-    ]
-    return _union([_dependency_conflicts(df, k, v, t) for df, t, k, v in pairs])
+    return _union([conflicts for _, _, _, conflicts in _dependencies(raw)])
 
 
 def orphan_key_report(raw: Raw) -> DataFrame:
@@ -334,77 +347,80 @@ def gold_integrity_checks(star: Star) -> DataFrame:
     return _union(parts)
 
 
-# Keys that should be unique per table, in both layers.
-UNIQUE_KEYS = {
-    "order_headers": ("order_id",),
-    "orders": ("order_id",),
-    "customers": ("customer_id",),
-    "products": ("product_id",),
-    "sellers": ("seller_id",),
-    "order_reviews": ("review_id",),
-    "order_items": ("order_id", "order_item_id"),
-    "order_payments": ("order_id", "payment_sequential"),
-    "geolocation": ("geolocation_zip_code_prefix",),
-    "category_translation": ("product_category_name",),
-}
-
-
-def _suite_row_checks(name: str, df: DataFrame, bounds: dict[str, list[RowCheck]]) -> list[RowCheck]:
-    from pyspark.sql.types import StringType
-
+def _basic_checks(df: DataFrame) -> list[RowCheck]:
+    """Missing, blank and padded values of every column."""
     checks = []
     for f in df.schema.fields:
         c = F.col(f.name)
         checks.append(RowCheck(f.name, "null", c.isNull()))
         if isinstance(f.dataType, StringType):
-            checks.append(RowCheck(f.name, "blank", F.trim(c) == ""))
-            checks.append(RowCheck(f.name, "padding", c != F.trim(c)))
-    present = set(df.columns)
-    for check in bounds.get(name, []):
-        if check.column in present:
-            checks.append(RowCheck(check.column, check.check, check.violates))
-    if name in ("order_headers", "orders"):
-        checks += [RowCheck(later, f"before_{earlier}", F.col(later) < F.col(earlier)) for earlier, later in ORDER_TIME_PAIRS]
+            checks += [RowCheck(f.name, "blank", is_blank(c)), RowCheck(f.name, "padding", c != F.trim(c))]
     return checks
 
 
-def _layer_suite(layer: str, tables: list[tuple[str, DataFrame]], bounds) -> list[DataFrame]:
-    parts = []
-    for name, df in tables:
-        rows = count_row_checks(df, _suite_row_checks(name, df, bounds), name)
-        parts.append(rows)
-        keys = UNIQUE_KEYS.get(name)
-        if keys and all(k in df.columns for k in keys):
-            repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.count_if(F.col("_n") > 1).cast("long"))
-            parts.append(
-                repeated.select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(",".join(keys)).alias("column_name"),
-                    F.lit("repeated_key").alias("check"),
-                    F.col(repeated.columns[0]).alias("violations"),
-                )
-            )
-    return [p.select(F.lit(layer).alias("layer"), "*") for p in parts]
-
-
-def quality_suite(raw: Raw, silver: Silver) -> DataFrame:
-    """The same checks on bronze and on silver: (layer, table, column, check, violations).
-
-    Row-level checks are folded into one scan per table; key repeats add one
-    aggregation per table.  Comparing the two layers shows what the cleaning fixed.
-    """
-    bounds = value_bound_checks(raw)
-    bronze_tables = [(n, _translation_without_header(df) if n == "category_translation" else df) for n, df in raw.items()]
-    silver_names = {
-        "geolocation": "geolocation",
-        "category_translation": "category_translation",
-        "products": "products",
-        "sellers": "sellers",
-        "customers": "customers",
-        "orders": "order_headers",
-        "order_payments": "order_payments",
-        "order_reviews": "order_reviews",
-        "order_items": "order_items",
+def row_checks(tables: Raw, as_of: dt.datetime | None = None) -> dict[str, list[RowCheck]]:
+    """Every check that looks at one row at a time, per table.  A check that several reports share appears once."""
+    sources = [
+        {name: _basic_checks(df) for name, df in tables.items()},
+        value_bound_checks(tables),
+        event_time_checks(_as_of(as_of)),
+        {"order_payments": payment_checks(), "geolocation": coordinate_checks(tables.geolocation)},
+        text_pattern_checks(),
+    ]
+    return {
+        name: list({(c.column, c.check): c for source in sources for c in source.get(name, [])}.values()) for name, _ in tables.items()
     }
-    silver_tables = [(silver_names[n], df) for n, df in silver.items() if n in silver_names]
-    return _union(_layer_suite("bronze", bronze_tables, bounds) + _layer_suite("silver", silver_tables, bounds))
+
+
+def group_checks(tables: Raw) -> list[tuple[str, str, str, DataFrame]]:
+    """Every check that compares rows: table, column, check, and a one-row DataFrame with the number of violations."""
+
+    def rows(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("violations"))
+
+    out = [(t, ",".join(keys), "repeated_key", rows(repeated_keys(getattr(tables, t), list(keys), t))) for t, keys in DUPLICATE_KEYS]
+    out += [(t, key, f"several_{value}", rows(conflicts)) for t, key, value, conflicts in _dependencies(tables)]
+    out.append(("order_items", "shipping_limit_date", "before_purchase", _early_shipping_limits(tables).select("violations")))
+    out.append(("order_items", "product_id", "several_prices", rows(price_spread_by_product(tables))))
+    out.append(("order_payments", "payment_value", "nonpositive_total", _nonpositive_totals(tables.order_payments)))
+    return out
+
+
+def check_layer(layer: str, tables: Raw, as_of: dt.datetime | None = None) -> DataFrame:
+    """All checks on one layer's tables: layer, table_name, column_name, check, violations.
+
+    Row checks are folded into one scan per table; each check that compares rows adds an aggregation.
+    """
+    columns = ["table_name", "column_name", "check", "violations"]
+    checks = row_checks(tables, as_of)
+    parts = [count_row_checks(df, checks[name], name) for name, df in tables.items()]
+    parts += [df.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(k).alias("check"), "violations") for t, c, k, df in group_checks(tables)]
+    orphans = orphan_key_report(tables)
+    parts.append(orphans.select(F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"), F.lit("orphan").alias("check"), F.col("orphan_rows").alias("violations")))
+    numbers = F.when(F.col("table_name") == "order_items", "order_item_id").otherwise("payment_sequential")
+    sequences = sequence_violations(tables)
+    parts.append(sequences.select("table_name", numbers.alias("column_name"), F.concat(F.lit("sequence_"), "rule").alias("check"), "violations"))
+    return _union([p.select(*columns) for p in parts]).select(F.lit(layer).alias("layer"), *columns)
+
+
+def silver_like_raw(silver: Silver) -> Raw:
+    """The cleaned tables under the names and with the columns of the raw ones, so that the same checks apply."""
+    points, names = silver.geolocation, silver.category_translation
+    as_text = {c: F.col(c).cast("decimal(12,6)").cast("string") for c in ("geolocation_lat", "geolocation_lng")}
+    return Raw(
+        order_headers=silver.orders,
+        customers=silver.customers,
+        geolocation=points.withColumns(as_text),
+        order_items=silver.order_items,
+        order_payments=silver.order_payments,
+        order_reviews=silver.order_reviews,
+        products=silver.products,
+        sellers=silver.sellers,
+        category_translation=names.toDF("column1", "column2"),
+    )
+
+
+def quality_suite(raw: Raw, silver: Silver, as_of: dt.datetime | None = None) -> DataFrame:
+    """Every check on bronze and on silver; comparing the two layers shows what the cleaning fixed."""
+    bronze = Raw(**{name: _translation_without_header(df) if name == "category_translation" else df for name, df in raw.items()})
+    return check_layer("bronze", bronze, as_of).unionByName(check_layer("silver", silver_like_raw(silver), as_of))
