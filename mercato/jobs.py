@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.plans import analytics, catalog, explore, insights, measures, profiles, quality, reports, risk_model, warehouse
+from mercato.plans import analytics, catalog, customers, explore, insights, measures, profiles, quality, reports, risk_model, warehouse
 from mercato.session import warehouse_root
 from mercato.streaming import orders as order_streams, reviews as review_streams
 from mercato.sources.raw import load_raw
@@ -479,3 +479,23 @@ def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def growth_by_state_and_category(spark: SparkSession, folder: str) -> DataFrame:
     return insights.growth_by_state_and_category(_star(spark, folder))
+
+
+def sales_on_special_days(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.sales_on_special_days(_star(spark, folder))
+
+def sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and publish the sales mart, replacing the last one, and return it."""
+    return warehouse.store_table(insights.sales_mart(_star(spark, folder)), warehouse_folder(spark, folder), "mart", "sales_mart")
+
+
+# Persons ----------------------------------------------------------------------------
+
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_address_history(catalog.raw_for(spark, folder))
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_value_scores(_star(spark, folder))
+
+def repeat_purchase_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_purchase_drivers(catalog.silver_for(spark, folder, renumber=False), _star(spark, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import key_to_date
@@ -98,3 +98,66 @@ def growth_by_state_and_category(star: Star) -> DataFrame:
         .withColumn("revenue_change", change.cast("decimal(22,2)"))
         .withColumn("growth_pct", F.try_divide(100 * change.cast("double"), F.col("previous_revenue").cast("double")))
     )
+
+
+LEVELS = ("sales_month", "customer_state", "category")
+
+
+def sales_mart(star: Star) -> DataFrame:
+    """Lines, orders, buyers and money for each of the eight subsets of month, customer state and category.
+
+    Lines are first added up per order and category.  An order has one month and one buyer, so orders are then counted
+    as rows, and only buyers need a distinct count.
+    """
+    first_day = F.trunc(key_to_date(F.col("purchase_date_key")), "month").alias("sales_month")
+    orders = star.fact_orders.select("order_id", "customer_key", first_day).join(
+        star.dim_customer.select("customer_key", "customer_unique_id", "customer_state"), "customer_key", "left"
+    )
+    sums = [F.sum("n").alias("n"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight_value")]
+    lines = star.fact_order_items.select("order_id", "product_key", "price", "freight_value", F.lit(1).alias("n"))
+    per_category = lines.join(_categories(star), "product_key", "left").groupBy("order_id", "category").agg(*sums)
+    per_order = per_category.groupBy("order_id").agg(*sums).withColumn("category", F.lit(None).cast("string"))
+
+    def levels(sold: DataFrame, with_category: bool) -> DataFrame:
+        always = ["category"] if with_category else []
+        sets = [[*part, *always] for part in (["sales_month", "customer_state"], ["sales_month"], ["customer_state"], [])]
+        by = ["sales_month", "customer_state", *always]
+        named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+        out = sold.join(orders, "order_id").groupingSets(sets, *by).agg(
+            named.alias("grouping_level"),
+            F.sum("n").cast("long").alias("total_items"),
+            F.count(F.lit(1)).alias("total_orders"),
+            F.count_distinct("customer_unique_id").alias("total_customers"),
+            F.sum("price").cast(MONEY_SUM).alias("item_revenue"),
+            F.sum("freight_value").cast(MONEY_SUM).alias("freight_total"),
+        )
+        return out if with_category else out.withColumn("category", F.lit(None).cast("string"))
+
+    every = levels(per_category, True).unionByName(levels(per_order.drop("category"), False)).where("total_items > 0")
+    level = F.when(F.col("grouping_level") == "", "total").otherwise(F.col("grouping_level")).alias("grouping_level")
+    return every.select(level, *LEVELS, "total_items", "total_orders", "total_customers", "item_revenue", "freight_total")
+
+
+SPECIAL_DAYS = ("is_black_friday", "is_mothers_day", "is_valentines_day", "is_childrens_day", "is_consumers_day")
+
+
+def sales_on_special_days(star: Star) -> DataFrame:
+    """Orders and revenue per day on each holiday and retail day, against ordinary days; a day may belong to several."""
+    value = star.fact_order_items.groupBy("order_id").agg(_revenue(F.lit(True)).alias("value"))
+    orders = star.fact_orders.where(F.col("purchase_date_key").isNotNull()).select("order_id", F.col("purchase_date_key").alias("date_key"))
+    sold = orders.join(value, "order_id", "left").groupBy("date_key").agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("value"))
+    first, last = (orders.agg(f("date_key")).scalar() for f in (F.min, F.max))
+    names = F.array_compact(F.array("holiday_name", *[F.when(F.col(c), F.lit(c)) for c in SPECIAL_DAYS]))
+    days = star.dim_date.where(F.col("date_key").between(first, last)).select(
+        "date_key", F.explode(F.when(F.size(names) > 0, names).otherwise(F.array(F.lit("ordinary")))).alias("special_day")
+    )
+    found = days.join(sold, "date_key", "left").groupBy("special_day").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("total_orders"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY_SUM_WIDE).alias("total_revenue"),
+    )
+    per_day = lambda c: F.col(c).cast("double") / F.col("days")
+    found = found.withColumn("orders_per_day", per_day("total_orders")).withColumn("revenue_per_day", per_day("total_revenue"))
+    # A handful of rows: the holidays and retail days of a year.
+    ordinary = F.max(F.when(F.col("special_day") == "ordinary", F.col("orders_per_day"))).over(Window.partitionBy())
+    return found.withColumn("order_lift", F.try_divide("orders_per_day", ordinary))

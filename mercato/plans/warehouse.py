@@ -335,6 +335,14 @@ def published_table(spark: SparkSession, root: str, layer: str, table: str) -> D
     return stored
 
 
+def store_table(df: DataFrame, root: str, layer: str, table: str) -> DataFrame:
+    """Store and publish one table as a layer of its own, and read it back."""
+    spark, run = df.sparkSession, new_run(root)
+    rows = _write_all(spark, [(table, df, run.path(layer, table), None)])
+    publish(spark, run, _rows_df(spark, [(layer, *row) for row in rows], LAYER_SCHEMA))
+    return read_layer(spark, run, layer, table)
+
+
 def warehouse_refresh(raw: Raw, root: str) -> DataFrame:
     """Raw extracts -> bronze -> silver -> star -> fact snapshots, then publish the run.
 
