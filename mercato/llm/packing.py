@@ -16,12 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 SENTENCE_CUT, INNER_CUT = 4, 24
 _INNER_STEP = 16
 _STREAM = 1 << 19
+_LONG_RUN = 1 << 16
 #: The split into words that byte-level BPE files of this kind (50,257 ids) are made with.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -52,9 +54,25 @@ class Encoder:
         self.ends_sentence = np.zeros(tokenizer.get_vocab_size(), bool)
         self.ends_sentence[[i for token, i in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
 
-    def encode(self, text: str) -> np.ndarray:
+    def _encode(self, text: str) -> np.ndarray:
         return self.encoding.encode_to_numpy(text, allowed_special="all")
 
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text.
+
+        The pattern takes white space up to the last character before a word as one piece, but it tracks back one step at a time
+        and gives up on runs of a million.  Such runs are cut out and encoded as the piece they are.
+        """
+        if len(text) < _LONG_RUN:
+            return self._encode(text)
+        parts, at = [], 0
+        for run in regex.finditer(rf"\p{{White_Space}}{{{_LONG_RUN},}}", text):
+            end = run.end() - (run.end() < len(text))
+            piece = text[run.start() : end].encode()
+            parts += [self._encode(text[at : run.start()]), np.array(self.encoding._encode_single_piece(piece), np.uint32)]
+            at = end
+        return np.concatenate([*parts, self._encode(text[at:])])
+
 
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mercato.llm.mixing import block_slots, in_mixed_order, mix_sources, period
-from mercato.llm.packing import choose_cuts, default_tokenizer, pack_documents
+from mercato.llm.packing import Encoder, choose_cuts, default_tokenizer, pack_documents
 from mercato.llm.sharding import stratified_shards
 
 from .corpus import SCHEMA, sample
@@ -81,6 +81,15 @@ def test_cuts_are_the_cheapest():
         assert sum(20 + cost[c] for c in cuts) == best[90]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+@pytest.mark.parametrize("space", [" ", "\t", "\n", "\u00a0 "])
+def test_long_white_space(space):
+    tokenizer, encoder = Tokenizer.from_file(default_tokenizer()), Encoder(default_tokenizer())
+    run = space * (3_000_000 // len(space))
+    for text in (run, f"some words{run}and more  words\n", f"{run}x{run}"):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_packing_round_trip(docs):
     tokenizer = Tokenizer.from_file(default_tokenizer())
