@@ -386,6 +386,11 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.warehouse_refresh(load_raw(spark, folder), warehouse_folder(spark, folder))
 
 
+def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all nine reports from one stored star, rebuilt only after raw files have changed."""
+    return warehouse.report_refresh(spark, folder, warehouse_folder(spark, folder))
+
+
 # Analytics -----------------------------------------------------------------------
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ Nothing is ever deleted: folders of abandoned runs are left for a retention job.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
@@ -32,10 +33,11 @@ from pyspark.sql import functions as F
 
 from mercato.functions.dates import CALENDAR_END, CALENDAR_START
 from mercato.plans import calendar as cal
+from mercato.plans import reports
 from mercato.plans import silver as sv
 from mercato.plans import star as st
 from mercato.sources.exports import read_export
-from mercato.sources.raw import RAW_TABLES, Raw
+from mercato.sources.raw import RAW_TABLES, Raw, load_raw
 
 AUDIT_SCHEMA = "table_name string, row_count bigint, status string, seconds double"
 COUNT_SCHEMA = "table_name string, row_count bigint"
@@ -66,6 +68,19 @@ STAR_ORDER = (
     "fact_reviews",
 )
 STORED_FACTS = ("fact_orders", "fact_order_items")
+REPORTS = (
+    "executive_overview",
+    "monthly_sales",
+    "monthly_retention",
+    "cohort_retention",
+    "category_performance",
+    "seller_performance",
+    "monthly_delivery",
+    "payment_behavior",
+    "regional_distribution",
+)
+# The published entry that tells which raw files a run was made from.
+INPUTS = "inputs"
 
 # Independent table writes submitted at once (each is its own Spark job).
 WRITE_CONCURRENCY = 4
@@ -343,9 +358,11 @@ def store_table(df: DataFrame, root: str, layer: str, table: str) -> DataFrame:
     return read_layer(spark, run, layer, table)
 
 
-def warehouse_refresh(raw: Raw, root: str) -> DataFrame:
+def warehouse_refresh(raw: Raw, root: str, inputs: str | None = None) -> DataFrame:
     """Raw extracts -> bronze -> silver -> star -> fact snapshots, then publish the run.
 
+    ``inputs`` names the state of the raw files and is published with the run (see :func:`input_state`).
+
     Returns (layer, table_name, row_count) for every stored table.  A stop part
     way leaves the previous publication in place; running again produces the
     same tables.
@@ -360,6 +377,56 @@ def warehouse_refresh(raw: Raw, root: str) -> DataFrame:
         [tuple(r) for part in (bronze_rows, silver_rows, gold_rows, stored_rows) for r in part.select("layer", "table_name", "row_count").collect()],
         LAYER_SCHEMA,
     )
-    publish(spark, run, summary)
+    state = _rows_df(spark, [(INPUTS, inputs, 0)] if inputs else [], LAYER_SCHEMA)
+    publish(spark, run, summary.unionByName(state))
     publish_views(spark, run)
     return summary
+
+
+def input_state(spark: SparkSession, folder: str) -> str:
+    """A short text that changes when any raw file is added, replaced or removed.  Only the files' listing is read."""
+    states = []
+    for table in RAW_TABLES:
+        files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{table}.parquet")
+        mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        states.append(files.agg(F.count(F.lit(1)).alias("files"), F.sum(mark).alias("marks")).select(F.lit(table).alias("table_name"), "*"))
+    found = sorted(reduce(DataFrame.unionByName, states).collect())
+    return hashlib.sha256(repr([tuple(map(str, row)) for row in found]).encode()).hexdigest()
+
+
+def stored_star(spark: SparkSession, run: Run) -> st.Star:
+    """The star of a run; orders and lines come from their snapshots."""
+    return st.Star(**{name: read_layer(spark, run, "stored" if name in STORED_FACTS else "gold", name) for name in STAR_ORDER})
+
+
+def _run_of(spark: SparkSession, root: str, inputs: str) -> Run | None:
+    """The newest run made by a full refresh, if it was made from the raw files as they are now."""
+    run = current_run(spark, root, INPUTS)
+    if run is None:
+        return None
+    made_from = spark.read.parquet(run.manifest).where((F.col("run_id") == run.run_id) & (F.col("layer") == INPUTS))
+    return run if made_from.first()["table_name"] == inputs else None
+
+
+def report_refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Store the nine reports, all computed from one stored star: rows and total revenue per report.
+
+    The star is built anew only if raw files have changed since it was stored.
+    """
+    state = input_state(spark, folder)
+    run = _run_of(spark, root, state)
+    if run is None:
+        warehouse_refresh(load_raw(spark, folder), root, state)
+        run = _run_of(spark, root, state)
+    star, new = stored_star(spark, run), new_run(root)
+    stored = _write_all(spark, [(name, getattr(reports, name)(star), new.path("reports", name), None) for name in REPORTS])
+    publish(spark, new, _rows_df(spark, [("reports", *row) for row in stored], LAYER_SCHEMA))
+
+    def line(name: str, count: int) -> DataFrame:
+        report = read_layer(spark, new, "reports", name)
+        revenue = F.sum("total_revenue") if "total_revenue" in report.columns else F.max(F.lit(None))
+        return report.agg(revenue.cast("decimal(22,2)").alias("total_revenue")).select(
+            F.lit(name).alias("report_name"), F.lit(count).cast("long").alias("row_count"), "total_revenue"
+        )
+
+    return reduce(DataFrame.unionByName, [line(*row) for row in stored])

@@ -130,3 +130,25 @@ def test_csv_exports_round_trip_to_the_same_silver_tables(spark, data_dir, scrat
     for fn, table in ((silver_customers, "customers"), (silver_order_reviews, "order_reviews")):
         x, y = fn(getattr(raw, table)), fn(getattr(back, table))
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, table
+
+
+def test_reports_reuse_the_stored_star_until_files_change(spark, scratch_dir):
+    from mercato import jobs
+    from mercato.sources.schemas import RAW_SCHEMAS
+
+    folder, root = _small(spark, f"{scratch_dir}/raw"), f"{scratch_dir}/wh"
+
+    def refresh():
+        rows = {r["report_name"]: (r["row_count"], r["total_revenue"]) for r in warehouse.report_refresh(spark, folder, root).collect()}
+        for name in warehouse.REPORTS:
+            stored = warehouse.published_table(spark, root, "reports", name)
+            assert sorted(map(str, stored.collect())) == sorted(map(str, getattr(jobs, name)(spark, folder).collect())), name
+        return rows, warehouse.current_run(spark, root, "gold").run_id
+
+    first, star = refresh()
+    assert len(first) == 9 and first["monthly_sales"][0] == 1 and first["monthly_delivery"][1] is None
+    assert refresh() == (first, star)
+    spark.createDataFrame([item("o1", 3, price="90.00")], RAW_SCHEMAS["order_items"]).write.mode("append").parquet(f"{folder}/order_items.parquet")
+    changed, new_star = refresh()
+    assert new_star != star
+    assert changed["monthly_sales"][1] == first["monthly_sales"][1] + 90
