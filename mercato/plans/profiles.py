@@ -6,14 +6,16 @@ or aggregates map-side before shuffling; none of them needs a group in one task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import IntegerType, NumericType, StringType, TimestampNTZType
 
 from mercato.functions.aggs import int_avg
 from mercato.operators.quality import RowCheck, as_text, count_row_checks
+from mercato.sources.exports import exact_value
 from mercato.sources.raw import Raw
 
 IDS = (
@@ -278,3 +280,36 @@ def value_shape_histogram(raw: Raw) -> DataFrame:
     return values.groupBy("table_name", "column_name", F.length(F.rtrim(value)).alias("value_length"), case.alias("casing_type")).agg(
         F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_values")
     )
+
+
+_NUMBER, _WHOLE = r"^[+-]?[0-9]+(\.[0-9]+)?\z", r"^[+-]?[0-9]+(\.0+)?\z"
+#: What text columns must hold: (table, column, test of a good value, whether NULL is good too, problem).
+CONVERSIONS = (
+    ("geolocation", "geolocation_lat", lambda c: c.rlike(_NUMBER), True, "unreadable"),
+    ("geolocation", "geolocation_lng", lambda c: c.rlike(_NUMBER), True, "unreadable"),
+    ("customers", "customer_zip_code_prefix", lambda c: exact_value(c, IntegerType()).isNotNull(), False, "unreadable"),
+    ("sellers", "seller_zip_code_prefix", lambda c: exact_value(c, IntegerType()).isNotNull(), False, "unreadable"),
+    ("order_payments", "payment_value", lambda c: c.rlike(_NUMBER), False, "unreadable"),
+    ("order_reviews", "review_creation_date", lambda c: exact_value(c, TimestampNTZType()).isNotNull(), False, "unreadable"),
+    ("order_payments", "payment_sequential", lambda c: c.rlike(_WHOLE), True, "fractional"),
+    ("order_payments", "payment_installments", lambda c: c.rlike(_WHOLE), True, "fractional"),
+)
+
+
+def type_misfit_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Values of text columns that don't convert to the type the column needs, with their rows.
+
+    ``tables`` holds the columns of CONVERSIONS as text.  Each table is scanned once, and no value stops the job.
+    """
+    parts = []
+    for table in dict.fromkeys(t for t, *_ in CONVERSIONS):
+        found = []
+        for t, column, good, null_is_good, problem in CONVERSIONS:
+            if t == table:
+                value = F.col(column)
+                fits = F.coalesce(good(value), F.lit(null_is_good))
+                found.append(F.when(~fits, F.struct(F.lit(column).alias("column_name"), value.alias("raw_value"), F.lit(problem).alias("problem"))))
+        misfits = tables[table].select(F.explode(F.array_compact(F.array(*found))).alias("m")).select("m.*")
+        counted = misfits.groupBy("column_name", "raw_value", "problem").agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(counted.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -59,3 +59,32 @@ def test_suite_finds_planted_defects(spark, scratch_dir):
     for name in ("value_bound_violations", "text_pattern_violations"):
         for row in getattr(jobs, name)(spark, folder).collect():
             assert found["bronze", row["table_name"], row["column_name"], row["rule"]] == row["violations"], row
+
+
+def test_misfit_values_are_listed(spark):
+    from mercato.plans.profiles import type_misfit_values
+
+    # Made-up values; repeated rows count, spaces aren't trimmed, and NULL is a misfit except in coordinates and numbers of a sequence.
+    text = lambda columns, rows: spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns.split()))
+    tables = {
+        "geolocation": text("geolocation_lat geolocation_lng", [("-23.5", "n/a"), (None, "n/a"), ("1,5", "NaN"), ("12", "4\n")]),
+        "customers": text("customer_zip_code_prefix", [("1000",), ("1000-000",), (None,), (" 5",)]),
+        "sellers": text("seller_zip_code_prefix", [("99",)]),
+        "order_payments": text("payment_value payment_sequential payment_installments", [("1.99", "1", "7.5"), ("1,99", "3.5", None), (None, "2.0", "0")]),
+        "order_reviews": text("review_creation_date", [("2018-02-29 00:00:00",), ("2018-01-31 00:00:00",)]),
+    }
+    found = {tuple(r)[1:] for r in type_misfit_values(tables).select("table_name", "column_name", "raw_value", "problem", "row_count").collect()}
+    assert found == {
+        ("geolocation_lng", "n/a", "unreadable", 2),
+        ("geolocation_lng", "NaN", "unreadable", 1),
+        ("geolocation_lng", "4\n", "unreadable", 1),
+        ("geolocation_lat", "1,5", "unreadable", 1),
+        ("customer_zip_code_prefix", "1000-000", "unreadable", 1),
+        ("customer_zip_code_prefix", None, "unreadable", 1),
+        ("customer_zip_code_prefix", " 5", "unreadable", 1),
+        ("payment_value", "1,99", "unreadable", 1),
+        ("payment_value", None, "unreadable", 1),
+        ("payment_sequential", "3.5", "fractional", 1),
+        ("payment_installments", "7.5", "fractional", 1),
+        ("review_creation_date", "2018-02-29 00:00:00", "unreadable", 1),
+    }
