@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.dates import key_to_date
+from mercato.functions.dates import epoch_micros, key_to_date
 from mercato.functions.distance import great_circle_km
 from mercato.plans.common import DELIVERED, MONEY_SUM, MONEY_SUM_WIDE, is_late
+from mercato.plans.silver import Silver
 from mercato.plans.star import Star
 
 PERIOD_DAYS = 365
@@ -161,3 +162,33 @@ def sales_on_special_days(star: Star) -> DataFrame:
     # A handful of rows: the holidays and retail days of a year.
     ordinary = F.max(F.when(F.col("special_day") == "ordinary", F.col("orders_per_day"))).over(Window.partitionBy())
     return found.withColumn("order_lift", F.try_divide("orders_per_day", ordinary))
+
+
+def _mean_days(start: str, end: str) -> Column:
+    """Mean time between two moments in days with fractions, where both are known."""
+    return F.avg((epoch_micros(F.col(end)) - epoch_micros(F.col(start))) / F.lit(86_400_000_000.0))
+
+
+def late_delivery_causes(silver: Silver, star: Star) -> DataFrame:
+    """Per seller, late shipments sent after the shipping limit against those that were late on the way.
+
+    A shipment is all lines of an order from one seller, with the latest of their limits.
+    """
+    shipments = silver.order_items.where(F.col("seller_id").isNotNull()).groupBy("order_id", "seller_id").agg(F.max("shipping_limit_date").alias("limit"))
+    delivered = star.fact_orders.where((F.col("order_status") == DELIVERED) & F.col("delivered_customer_date_key").isNotNull())
+    sent, arrived = "order_delivered_carrier_date", "order_delivered_customer_date"
+    counted = (
+        shipments.join(delivered.select("order_id", F.coalesce(is_late(), F.lit(False)).alias("late")), "order_id")
+        .join(silver.orders.select("order_id", "order_approved_at", sent, arrived), "order_id")
+        .join(star.dim_seller.select("seller_id", "seller_state"), "seller_id")
+    )
+    overdue = F.col(sent) > F.col("limit")
+    return counted.groupBy("seller_id", "seller_state").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if("late").alias("late_shipments"),
+        F.count_if(F.col("late") & overdue).alias("late_by_seller"),
+        F.count_if(F.col("late") & ~overdue).alias("late_by_carrier"),
+        F.count_if(F.col("late") & overdue.isNull()).alias("late_unexplained"),
+        _mean_days("order_approved_at", sent).alias("avg_handling_days"),
+        _mean_days(sent, arrived).alias("avg_transit_days"),
+    )
