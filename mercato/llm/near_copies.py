@@ -14,8 +14,8 @@ registers grows with the sets' similarity.
 4. The joint likelihood of two sketches estimates their similarity; clearly different pairs are dropped.
 5. The others are compared by their full sets, and confirmed links form connected components.
 6. Nodes of a larger bucket that ended up outside the component of its most central node are then compared
-   with all nodes of the bucket that belong to other components.  Only pairs within one component are
-   never compared, and they can't change the groups.
+   with those nodes around it that belong to other components and differ from the central node in some of the same
+   shingles.  Without such common differences, all possible links lead to one node, and it is compared with each.
 """
 
 from __future__ import annotations
@@ -137,21 +137,83 @@ def _central(shared: DataFrame) -> DataFrame:
     return large.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
 
 
-def _across(shared: DataFrame, hubs: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a larger bucket in different components, whose set sizes allow a link."""
+def _signed_difference(a: np.ndarray, central: np.ndarray) -> np.ndarray:
+    """Shingles in one of two sets: those that the central one lacks as negative numbers, the others as positive ones."""
+    new, gone = np.setdiff1d(a, central, assume_unique=True), np.setdiff1d(central, a, assume_unique=True)
+    return np.concatenate((new >> np.uint64(1) | np.uint64(1 << 63), gone >> np.uint64(1))).view(np.int64)
+
+
+def _differences(placed: DataFrame, nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Each node with ``unlike``: the shingles that it or its most central node has, but not both."""
+    kind = nodes.schema["node"].dataType.simpleString()
+    for side in ("node", "hub"):
+        text = docs.join(nodes.select("node", "content"), F.col("id") == F.col("node"))
+        placed = placed.join(text.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"), F.col("content").alias(f"content_{side}")), side)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text_node"):
+                for row in range(0, part.num_rows, 64):
+                    some = part.slice(row, 64)
+                    sets = [distinct_sets(Words(some[f"text_{side}"], lower=True), words) for side in ("node", "hub")]
+                    # An id can have several texts; only the one that the node stands for counts.
+                    same = [
+                        all(xxhash.xxh3_128_digest(s.tobytes()) == c for s, c in ((a, c_a), (b, c_b)))
+                        for a, b, c_a, c_b in zip(*sets, some["content_node"].to_pylist(), some["content_hub"].to_pylist())
+                    ]
+                    unlike = pa.array([_signed_difference(a, b) for a, b in zip(*sets)], pa.list_(pa.int64()))
+                    yield some.select(["hub", "node", "n", "root"]).append_column("unlike", unlike).filter(pa.array(same, pa.bool_()))
+
+    columns = ["hub", "node", "n", "root", "text_node", "text_hub", "content_node", "content_hub"]
+    return placed.select(*columns).mapInArrow(compare, f"hub {kind}, node {kind}, n long, root {kind}, unlike array<long>")
+
+
+def _across(shared: DataFrame, hubs: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs in different components, around the same most central node, that can be linked.
+
+    Each set is described by how it differs from a reference set: the central node's, corrected where more
+    than half of the others differ from it.  Two sets x and y are linked if they differ in at most
+    (100 - percent) / (100 + percent) of n_x + n_y shingles.  They differ by both differences together,
+    less twice what these have in common.  So with excess = (100 + percent) * difference - (100 - percent) * n,
+    x and y are linked exactly if excess_x + excess_y <= 2 * (100 + percent) * (differences in common).
+
+    The node with the least excess is thus linked with every node that can be linked without a common
+    difference.  All other links need common differences, and are found by joining on a few of them.
+    """
     placed = (
-        shared.where(F.col("size") > SMALL_BUCKET)
-        .join(nodes.select("node", "n"), "node")
-        .join(roots, "node", "left")
-        .select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
+        shared.join(hubs, "bucket").select("hub", "node").distinct().join(nodes.select("node", "n"), "node").join(roots, "node", "left")
+    ).select("hub", "node", "n", F.coalesce("root", "node").alias("root"))
+    main = placed.where("hub = node").select("hub", F.col("root").alias("main"))
+    mixed = placed.join(main, "hub").where("root <> main").select("hub").distinct()
+    unlike = stored(_differences(placed.join(mixed, "hub"), nodes, docs, words), "differences")
+    members = unlike.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
+    usual = unlike.select("hub", F.explode("unlike").alias("shingle")).groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("times"))
+    usual = usual.join(members, "hub").where("2 * times > members").groupBy("hub").agg(F.collect_list("shingle").alias("usual"))
+    corrected = F.when(F.col("usual").isNull(), F.col("unlike")).otherwise(
+        F.concat(F.array_except("unlike", "usual"), F.array_except("usual", "unlike"))
     )
-    main = placed.join(hubs.withColumnRenamed("hub", "node"), ["bucket", "node"]).select("bucket", F.col("node").alias("centre"), F.col("root").alias("main"))
-    apart = placed.join(main, "bucket").where("root <> main").select("bucket", "centre", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "root")])
-    pairs = apart.join(placed, "bucket").where(
-        (F.col("root") != F.col("root_a"))
-        & (F.col("node") != F.col("centre"))
-        & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
+    excess = (100 + percent) * F.size("unlike") - (100 - percent) * F.col("n")
+    rated = unlike.join(usual, "hub", "left").select("hub", "node", "n", "root", F.sort_array(corrected).alias("unlike")).withColumn("excess", excess)
+    rated = stored(rated, "rated-nodes")
+    best = rated.groupBy("hub").agg(F.min(F.struct("excess", "node", "root")).alias("best"))
+    rated = rated.join(best, "hub").select("hub", "node", "root", "excess", "unlike", "best")
+    inner = F.col("excess") + F.col("best.excess") <= 0
+    direct = rated.where(inner & (F.col("root") != F.col("best.root"))).select(F.col("node").alias("node_a"), F.col("best.node").alias("node"))
+
+    # Sets with q differences in common share one of the first (all - q + 1), in any common order.  Negative ones, which
+    # few others have, come first.
+    common = lambda total: F.greatest(F.lit(1), F.ceil(total / (2 * (100 + percent))))
+    first = lambda other: F.posexplode(
+        F.slice("unlike", F.lit(1), F.greatest(F.lit(0), F.size("unlike") - common(F.col("excess") + other) + 1).cast("int"))
+    ).alias("place", "shingle")
+    heads = lambda rows, other: rows.select("hub", "node", "root", "excess", F.size("unlike").alias("all"), first(other))
+    outer = heads(rated.where(~inner), F.col("best.excess"))
+    outer = outer.select("hub", "shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "excess", "all", "place")])
+    needed = common(F.col("excess") + F.col("excess_a"))
+    pairs = outer.join(heads(rated, -F.col("best.excess")), ["hub", "shingle"]).where(
+        (F.col("root") != F.col("root_a")) & (F.col("place") <= F.col("all") - needed) & (F.col("place_a") <= F.col("all_a") - needed)
     )
+    pairs = pairs.select("node_a", "node").unionByName(direct)
     return pairs.select(F.least("node", "node_a").alias("hub"), F.greatest("node", "node_a").alias("node")).distinct()
 
 
@@ -218,7 +280,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # An id with several texts links their nodes.
     own = known.join(nodes.select("content", "node"), "content").where("id <> node").select(F.col("id").alias("u"), F.col("node").alias("v"))
     roots = components(links(_candidates(shared, hubs)).unionByName(own))
-    more = stored(links(_across(shared, hubs, roots, nodes, percent)), "further-links")
+    more = stored(links(_across(shared, hubs, roots, nodes, docs, words, percent)), "further-links")
     if not more.isEmpty():
         roots = components(more.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
     found = sketches.select("id", "n").join(roots, F.col("id") == F.col("node"), "left")

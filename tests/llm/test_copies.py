@@ -1,6 +1,7 @@
 """Exact copies, near copies and repeated passages against plain versions."""
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -40,24 +41,48 @@ def test_exact_copies(docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, e in expected.items() if e[2]}
 
 
-def test_near_copies(docs):
+def near_groups(texts, size, percent):
+    """Number of shingles, least linked id and whether it stays, for each id, from all pairs of texts."""
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
-    for i, text, *_ in sample():
+    for i, text in texts.items():
         w = words((text or "").translate(lower))
-        sets[i] = {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+        sets[i] = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
+    links = []
+    for a, b in itertools.combinations(sets, 2):
+        both = len(sets[a] & sets[b])
+        if both and 100 * both >= percent * len(sets[a] | sets[b]):
+            links.append((a, b))
     root = {i: i for i in sets}
     changed = True
     while changed:
         changed = False
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]) and root[a] != root[b]:
-                    root[a] = root[b] = min(root[a], root[b])
-                    changed = True
+        for a, b in links:
+            if root[a] != root[b]:
+                root[a] = root[b] = min(root[a], root[b])
+                changed = True
+    return {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
+
+
+def test_near_copies(docs):
     result = {r[0]: tuple(r[1:]) for r in near_copies(docs, words=3, percent=85).collect()}
-    assert result == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
+    assert result == near_groups({i: text for i, text, *_ in sample()}, 3, 85)
+
+
+@pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
+def test_many_variants_of_one_text(spark, size, percent):
+    """Edits to a shared text, some of them inherited from another variant, so that many pairs lie close to the limit."""
+    rng = random.Random(size)
+    variants = [[f"w{i}" for i in range(150)]]
+    for i in range(300):
+        text = list(variants[0] if i % 3 else rng.choice(variants))
+        for _ in range(rng.randint(1, 6)):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randint(0, 2)] = [f"v{rng.randrange(10**6)}" for _ in range(rng.randint(0, 2))]
+        variants.append(text)
+    texts = {i: " ".join(w) for i, w in enumerate(variants[1:])}
+    found = near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=size, percent=percent)
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == near_groups(texts, size, percent)
 
 
 def test_chains_of_near_copies_hold_together(spark):
