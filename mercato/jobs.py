@@ -492,6 +492,9 @@ def sales_on_special_days(spark: SparkSession, folder: str) -> DataFrame:
 def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
     return insights.late_delivery_causes(catalog.silver_for(spark, folder, renumber=False), _star(spark, folder))
 
+def complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.complaint_terms(catalog.silver_for(spark, folder, renumber=False))
+
 def sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Store and publish the sales mart, replacing the last one, and return it."""
     return warehouse.store_table(insights.sales_mart(_star(spark, folder)), warehouse_folder(spark, folder), "mart", "sales_mart")

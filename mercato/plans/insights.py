@@ -192,3 +192,21 @@ def late_delivery_causes(silver: Silver, star: Star) -> DataFrame:
         _mean_days("order_approved_at", sent).alias("avg_handling_days"),
         _mean_days(sent, arrived).alias("avg_transit_days"),
     )
+
+
+def complaint_terms(silver: Silver) -> DataFrame:
+    """Every word of the review texts with its share of bad reviews (score 1 or 2), and that share against the overall one.
+
+    Words are runs of letters and accents in any script, in lower case, and count once for each review.
+    Reviews without a score or without words are left out.
+    """
+    text = F.lower(F.concat_ws("\n", "review_comment_title", "review_comment_message"))
+    terms = F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}]+)")))
+    told = silver.order_reviews.where(F.col("review_score").isNotNull())
+    told = told.select((F.col("review_score") <= 2).cast("int").alias("bad"), terms.alias("terms")).where(F.size("terms") > 0)
+    overall = told.agg(F.avg("bad")).scalar()
+    counted = told.select("bad", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("bad").alias("bad_reviews")
+    )
+    share = F.col("bad_reviews") / F.col("reviews")
+    return counted.select("term", "reviews", "bad_reviews", share.alias("bad_share"), F.when(overall > 0, share / overall).alias("lift"))
