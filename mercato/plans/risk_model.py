@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.distance import great_circle_km
+from mercato.llm.tables import stored
 from mercato.plans.common import DELIVERED
 from mercato.plans.silver import Silver
-from mercato.session import ensure_checkpoint_dir
 from mercato.plans.star import Star
 
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
@@ -99,14 +99,18 @@ def order_features(star: Star, silver: Silver) -> DataFrame:
     )
 
 
-def labelled(star: Star, features: DataFrame) -> DataFrame:
+def with_scores(star: Star, features: DataFrame) -> DataFrame:
+    """The features with each order's number of reviews and mean review score."""
+    scores = star.fact_reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("_reviews"), F.avg("review_score").alias("_score"))
+    return features.join(scores, "order_id", "left")
+
+
+def labelled(scored: DataFrame) -> DataFrame:
     """Delivered, reviewed orders with label 1 when the (mean) review score is 1 or 2."""
-    scores = star.fact_reviews.groupBy("order_id").agg(F.avg("review_score").alias("_score"))
     return (
-        features.where(F.col("order_status") == DELIVERED)
-        .join(scores, "order_id")
+        scored.where((F.col("order_status") == DELIVERED) & (F.col("_reviews") > 0))
         .withColumn("label", F.when(F.col("_score") <= LOW_SCORE, 1.0).otherwise(0.0))
-        .drop("_score")
+        .drop("_reviews", "_score")
     )
 
 
@@ -142,11 +146,9 @@ class RiskModel:
 
 def train(star: Star, silver: Silver) -> tuple[RiskModel, DataFrame]:
     """Fit on the non-held-out labelled orders; report the held-out area under ROC."""
-    feats = order_features(star, silver)
-    # Every step of the fit reads the features again.
-    ensure_checkpoint_dir(feats.sparkSession)
-    feats = feats.checkpoint()
-    data = labelled(star, feats)
+    # Every step of the fit reads features and labels again.
+    feats = stored(with_scores(star, order_features(star, silver)), "risk-features")
+    data = labelled(feats)
     train_df = _balanced(data.where(~holdout(data)))
     fitted = pipeline().fit(train_df)
     test_df = data.where(holdout(data)).withColumn("weight", F.lit(1.0))

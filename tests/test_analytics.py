@@ -54,3 +54,10 @@ def test_risk_model_beats_chance_on_held_out_orders(spark, data_dir):
     statuses = {r[0] for r in scored.select("order_status").distinct().collect()}
     assert statuses and statuses <= set(risk_model.OPEN_STATUSES)
     assert scored.where("low_review_probability < 0 or low_review_probability > 1").count() == 0
+
+
+def test_fitting_reads_stored_labels_without_joining_again(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    _, features = risk_model.train(catalog.star_for(spark, folder), catalog.silver_for(spark, folder))
+    plan = risk_model.labelled(features)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "Exchange" not in plan
