@@ -5,9 +5,9 @@ Storage layout under a warehouse ``root`` (any Hadoop-compatible path):
 * ``runs/<run_id>/<layer>/<table>`` holds the Parquet files of one run.  A run
   never writes outside its own folder, so a crashed or killed run leaves nothing
   half-written under any published name.
-* ``_published`` is an append-only Parquet table with one row per table of each
-  completed run.  A run appends its rows only after every table is written, in a
-  single write whose files are committed atomically; readers take the newest run
+* ``_published/<run_id>`` lists the tables of a completed run, one row each.  A run writes
+  it only after every table is written, as a single file that is committed atomically and in a
+  folder of its own, so runs that end at the same time don't disturb each other; readers take the newest run
   listed there.  Publishing is therefore all-or-nothing, and readers never mix
   two runs.
 
@@ -43,6 +43,7 @@ AUDIT_SCHEMA = "table_name string, row_count bigint, status string, seconds doub
 COUNT_SCHEMA = "table_name string, row_count bigint"
 INGEST_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
 LAYER_SCHEMA = "layer string, table_name string, row_count bigint"
+PUBLISHED_SCHEMA = f"run_id string, {LAYER_SCHEMA}, root string, published_at timestamp"
 
 SILVER_ORDER = (
     "silver_geolocation",
@@ -313,13 +314,18 @@ def publish(spark: SparkSession, run: Run, tables: DataFrame) -> None:
         F.lit(run.root).alias("root"),
         F.current_timestamp().alias("published_at"),
     )
-    entries.coalesce(1).write.mode("append").parquet(run.manifest)
+    entries.coalesce(1).write.mode("append").parquet(f"{run.manifest}/{run.run_id}")
+
+
+def _published(spark: SparkSession, root: str) -> DataFrame:
+    """The tables of all published runs under ``root``."""
+    return spark.read.schema(PUBLISHED_SCHEMA).option("recursiveFileLookup", "true").parquet(Run(root, "").manifest)
 
 
 def current_run(spark: SparkSession, root: str, layer: str | None = None) -> Run | None:
     """The newest published run under ``root`` that holds ``layer`` (any, if not given), or None before the first."""
     try:
-        published = spark.read.parquet(Run(root, "").manifest)
+        published = _published(spark, root)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -334,7 +340,7 @@ def current_runs(spark: SparkSession, root: str) -> dict[str, Run]:
     """The newest published run of every layer under ``root``."""
     if current_run(spark, root) is None:
         return {}
-    latest = spark.read.parquet(Run(root, "").manifest).groupBy("layer").agg(F.max_by("run_id", "published_at").alias("run_id"))
+    latest = _published(spark, root).groupBy("layer").agg(F.max_by("run_id", "published_at").alias("run_id"))
     return {row["layer"]: Run(root, row["run_id"]) for row in latest.collect()}
 
 
@@ -404,7 +410,7 @@ def _run_of(spark: SparkSession, root: str, inputs: str) -> Run | None:
     run = current_run(spark, root, INPUTS)
     if run is None:
         return None
-    made_from = spark.read.parquet(run.manifest).where((F.col("run_id") == run.run_id) & (F.col("layer") == INPUTS))
+    made_from = _published(spark, root).where((F.col("run_id") == run.run_id) & (F.col("layer") == INPUTS))
     return run if made_from.first()["table_name"] == inputs else None
 
 

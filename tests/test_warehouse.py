@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,3 +153,14 @@ def test_reports_reuse_the_stored_star_until_files_change(spark, scratch_dir):
     changed, new_star = refresh()
     assert new_star != star
     assert changed["monthly_sales"][1] == first["monthly_sales"][1] + 90
+
+
+def test_runs_that_end_together_are_all_published(spark, scratch_dir):
+    root = f"{scratch_dir}/wh"
+    runs = [warehouse.new_run(root) for _ in range(24)]
+    tables = spark.createDataFrame([("gold", "t", 1)], warehouse.LAYER_SCHEMA)
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda run: warehouse.publish(spark, run, tables), runs))
+    assert warehouse.current_run(spark, root, "gold").run_id in {run.run_id for run in runs}
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(runs[0].manifest)
+    assert sorted(row["run_id"] for row in stored.collect()) == sorted(run.run_id for run in runs)
