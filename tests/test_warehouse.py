@@ -164,3 +164,12 @@ def test_runs_that_end_together_are_all_published(spark, scratch_dir):
     assert warehouse.current_run(spark, root, "gold").run_id in {run.run_id for run in runs}
     stored = spark.read.option("recursiveFileLookup", "true").parquet(runs[0].manifest)
     assert sorted(row["run_id"] for row in stored.collect()) == sorted(run.run_id for run in runs)
+
+
+def test_a_refresh_of_other_files_does_not_hide_this_one(spark, scratch_dir):
+    root = f"{scratch_dir}/wh"
+    ours, other = warehouse.new_run(root), warehouse.new_run(root)
+    for run, inputs in ((ours, "these files"), (other, "other files")):
+        warehouse.publish(spark, run, spark.createDataFrame([(warehouse.INPUTS, inputs, 0)], warehouse.LAYER_SCHEMA))
+    assert warehouse._run_of(spark, root, "these files") == ours
+    assert warehouse._run_of(spark, root, "new files") is None
