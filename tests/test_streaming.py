@@ -10,7 +10,7 @@ from mercato.plans.silver import silver_order_reviews
 from mercato.functions.dates import date_key
 from mercato.sources.raw import read_raw
 from mercato.streaming.orders import OrderStreamPaths, land_order_streams, landed_monthly_sales
-from mercato.streaming.reviews import ReviewStreamPaths, stored_reviews, upsert_review_stream
+from mercato.streaming.reviews import STATE_STORE, ReviewStreamPaths, stored_reviews, upsert_review_stream
 
 
 def _split(df, folder, parts, key):
@@ -73,3 +73,14 @@ def test_review_upserts_equal_silver_reviews(spark, data_dir, scratch_dir):
     expected = silver_order_reviews(reviews)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_review_winners_are_kept_on_disk(spark, data_dir, scratch_dir):
+    reviews = read_raw(spark, os.path.join(data_dir, "sf0.001"), "order_reviews")
+    reviews.coalesce(1).write.parquet(f"{scratch_dir}/in")
+    paths = ReviewStreamPaths(source=f"{scratch_dir}/in", store=f"{scratch_dir}/store", checkpoint=f"{scratch_dir}/progress")
+    earlier = spark.conf.get(STATE_STORE, None)
+    upsert_review_stream(spark, paths)
+    with open(f"{paths.checkpoint}/offsets/0") as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get(STATE_STORE, None) == earlier
