@@ -253,7 +253,12 @@ def gold_star_build(silver: sv.Silver, run: Run, publish: bool = True) -> DataFr
     with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
         dims = st.build_dimensions(silver, run=pool.submit)
     star = st.build_star(silver, dims)
-    rows = _write_all(spark, [(name, getattr(star, name), run.path("gold", name), None) for name in STAR_ORDER])
+    # Payments and reviews find their customers in the stored orders, so orders and customers are joined only once.
+    by_order = {"fact_payments": (st.fact_payments, silver.order_payments), "fact_reviews": (st.fact_reviews, silver.order_reviews)}
+    counts = dict(_write_all(spark, [(name, getattr(star, name), run.path("gold", name), None) for name in STAR_ORDER if name not in by_order]))
+    orders = read_layer(spark, run, "gold", "fact_orders")
+    counts |= _write_all(spark, [(name, build(rows, orders), run.path("gold", name), None) for name, (build, rows) in by_order.items()])
+    rows = [(name, counts[name]) for name in STAR_ORDER]
     if publish:
         publish_views(spark, run)
     return _rows_df(spark, rows, COUNT_SCHEMA)

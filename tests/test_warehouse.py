@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import customer, item, order, payment, review, write_raw
-from mercato.plans import warehouse
+from mercato.plans import star, warehouse
 from mercato.sources.raw import load_raw, read_raw_csv
 
 
@@ -173,3 +173,10 @@ def test_a_refresh_of_other_files_does_not_hide_this_one(spark, scratch_dir):
         warehouse.publish(spark, run, spark.createDataFrame([(warehouse.INPUTS, inputs, 0)], warehouse.LAYER_SCHEMA))
     assert warehouse._run_of(spark, root, "these files") == ours
     assert warehouse._run_of(spark, root, "new files") is None
+
+
+def test_payments_and_reviews_take_their_customers_from_the_order_fact(spark):
+    orders = spark.createDataFrame([("o1", 7, 20180102)], "order_id string, customer_key long, purchase_date_key int")
+    payments = spark.createDataFrame([("o1", 1, "boleto", 1, 5), ("o9", 1, "boleto", 1, 5)], "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value int")
+    found = star.fact_payments(payments, orders).select("order_id", "customer_key", "payment_date_key")
+    assert sorted(map(tuple, found.collect())) == [("o1", 7, 20180102), ("o9", None, None)]
