@@ -16,6 +16,7 @@ registers grows with the sets' similarity.
 6. Nodes of a larger bucket that ended up outside the component of its most central node are then compared
    with those nodes around it that belong to other components and differ from the central node in some of the same
    shingles.  Without such common differences, all possible links lead to one node, and it is compared with each.
+   Central nodes that are linked share most of the nodes around them, so one stands for the others here.
 """
 
 from __future__ import annotations
@@ -131,10 +132,22 @@ def _candidates(shared: DataFrame, hubs: DataFrame) -> DataFrame:
 
 
 def _central(shared: DataFrame) -> DataFrame:
-    """The most central node of each larger bucket."""
+    """The most central node of each larger bucket, with its company."""
     company = shared.groupBy("node").agg(F.sum("size").alias("company"))
     large = shared.where(F.col("size") > SMALL_BUCKET).join(company, "node")
-    return large.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    return large.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top")).select("bucket", F.col("top.node").alias("hub"), "top.company")
+
+
+def _joint_hubs(hubs: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets' central nodes, each replaced by the one with the most company among itself and those linked to it.
+
+    Texts with many variants have several central nodes, which share most of the nodes around them.
+    """
+    known = hubs.select("hub", "company").distinct()
+    both = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    near = both.join(known.withColumnRenamed("hub", "v"), "v").groupBy("u").agg(F.max(F.struct("company", F.col("v").alias("hub"))).alias("near"))
+    joint = known.join(near, F.col("hub") == F.col("u"), "left").select("hub", F.greatest(F.struct("company", "hub"), "near")["hub"].alias("joint"))
+    return hubs.join(joint, "hub").select("bucket", F.col("joint").alias("hub"))
 
 
 def _signed_difference(a: np.ndarray, central: np.ndarray) -> np.ndarray:
@@ -171,7 +184,7 @@ def _differences(placed: DataFrame, nodes: DataFrame, docs: DataFrame, words: in
 def _across(shared: DataFrame, hubs: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs in different components, around the same most central node, that can be linked.
 
-    Each set is described by how it differs from a reference set: the central node's, corrected where more
+    Each set is described by how it differs from a reference set, which can be any: the central node's, corrected where more
     than half of the others differ from it.  Two sets x and y are linked if they differ in at most
     (100 - percent) / (100 + percent) of n_x + n_y shingles.  They differ by both differences together,
     less twice what these have in common.  So with excess = (100 + percent) * difference - (100 - percent) * n,
@@ -183,7 +196,7 @@ def _across(shared: DataFrame, hubs: DataFrame, roots: DataFrame, nodes: DataFra
     placed = (
         shared.join(hubs, "bucket").select("hub", "node").distinct().join(nodes.select("node", "n"), "node").join(roots, "node", "left")
     ).select("hub", "node", "n", F.coalesce("root", "node").alias("root"))
-    main = placed.where("hub = node").select("hub", F.col("root").alias("main"))
+    main = placed.select("hub").distinct().join(roots, F.col("hub") == F.col("node"), "left").select("hub", F.coalesce("root", "hub").alias("main"))
     mixed = placed.join(main, "hub").where("root <> main").select("hub").distinct()
     unlike = stored(_differences(placed.join(mixed, "hub"), nodes, docs, words), "differences")
     members = unlike.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
@@ -279,8 +292,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # An id with several texts links their nodes.
     own = known.join(nodes.select("content", "node"), "content").where("id <> node").select(F.col("id").alias("u"), F.col("node").alias("v"))
-    roots = components(links(_candidates(shared, hubs)).unionByName(own))
-    more = stored(links(_across(shared, hubs, roots, nodes, docs, words, percent)), "further-links")
+    linked = stored(links(_candidates(shared, hubs.select("bucket", "hub"))), "linked-pairs")
+    roots = components(linked.unionByName(own))
+    more = stored(links(_across(shared, _joint_hubs(hubs, linked), roots, nodes, docs, words, percent)), "further-links")
     if not more.isEmpty():
         roots = components(more.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
     found = sketches.select("id", "n").join(roots, F.col("id") == F.col("node"), "left")

@@ -12,6 +12,7 @@ from mercato.llm.exact_copies import exact_copies, without_copies
 from mercato.llm.near_copies import near_copies, without_near_copies
 from mercato.llm.passages import remove_repeats
 from mercato.llm.suffixes import repeated_passages
+from mercato.llm.tables import stored
 
 from .corpus import SCHEMA, sample, words
 
@@ -85,6 +86,28 @@ def test_many_variants_of_one_text(spark, size, percent):
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == near_groups(texts, size, percent)
 
 
+def test_variants_are_described_around_few_central_texts(spark, monkeypatch):
+    """A text with many variants has several central ones; nodes near all of them are compared around one."""
+    rows = {}
+
+    def counted(df, label):
+        out = stored(df, label)
+        rows[label] = out.count()
+        return out
+
+    monkeypatch.setattr("mercato.llm.near_copies.stored", counted)
+    rng = random.Random(7)
+    texts = {}
+    for i in range(400):
+        text = [f"w{k}" for k in range(150)]
+        for _ in range(rng.randint(1, 7)):
+            text[rng.randrange(150)] = f"v{rng.randrange(10**6)}"
+        texts[i] = " ".join(text)
+    found = near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=5, percent=80)
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == near_groups(texts, 5, 80)
+    assert 0 < rows["differences"] < 1.5 * len(texts)
+
+
 def test_chains_of_near_copies_hold_together(spark):
     """Neighbours share enough shingles, texts further apart don't, and a second chain shares less with the first."""
     long = [f"w{i}" for i in range(600)]
